@@ -50,11 +50,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is set (tests)."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback=None) -> str:
+    """The session's checkpoint folder; where none is set (tests, tools), set one.
+
+    ``fallback`` is a folder or a function returning one; by default a
+    ``_checkpoints`` folder under the warehouse root, which is shared storage on a
+    cluster.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = fallback
+        if fallback is None:
+            root = join_path(warehouse_root(spark), "_checkpoints")
+        else:
+            root = fallback() if callable(fallback) else fallback
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -84,3 +92,23 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``periodmart`` importable in the Python workers of this session.
+
+    Zips the installed package once and adds it with ``addPyFile`` (the programmatic
+    form of ``--py-files``); a no-op when already shipped in this session.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_periodmart_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="periodmart-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "periodmart"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="periodmart")
+    sc.addPyFile(archive)
+    sc._periodmart_shipped = True

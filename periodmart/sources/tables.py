@@ -32,3 +32,11 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PAGES)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the session reads from."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
