@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from periodmart.functions.html_links import page_anchors
 from periodmart.functions.periods import file_period_parts, fiscal_label
 from periodmart.functions.text import last_path_segment
+from periodmart.session import ship_package
 
 LINK_SCHEMA = "domain string, page_url string, pos int, href string, url string"
 
@@ -45,6 +46,7 @@ def extract_links(pages: DataFrame) -> DataFrame:
     ``pages`` holds (domain, url, html). Parsing runs per page inside the tasks with
     Arrow batches; pages are independent, so this scales with the number of pages.
     """
+    ship_package(pages.sparkSession)
     return pages.select("domain", "url", "html").mapInPandas(_anchors_of_pages, LINK_SCHEMA)
 
 
