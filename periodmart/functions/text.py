@@ -25,7 +25,7 @@ def snake_name_col(c: Column) -> Column:
 
 def empty_to_null(c: Column) -> Column:
     """An empty field is a missing value."""
-    return F.when(c != "", c)
+    return F.nullif(c, F.lit(""))
 
 
 def is_whole_number(c: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from periodmart.operators.joins import join_small
+
 
 def ever_active(df: DataFrame, key: str, activity: Column, name: str) -> DataFrame:
     """One row per key: ``name`` is true when ``activity`` sums above 0 over all its rows.
@@ -19,10 +21,12 @@ def flag_ever_active(df: DataFrame, key: str, activity: Column, name: str) -> Da
     """Attach the whole-history flag of each row's key to every row.
 
     Equivalent to ``sum(activity) over (partition by key) > 0`` but never sends all
-    rows of a hot key to one task: the flags (one row per key) are joined back, and
-    adaptive execution broadcasts them once their measured size is known to be
-    small, or splits skewed partitions of a shuffle join otherwise. NULL keys get a
-    NULL flag, as a window would give them their own partition.
+    rows of a hot key to one task: the flags (one row per key, pre-aggregated on
+    the map side) are joined back, broadcast when their counted size is within the
+    bound so the rows are not shuffled at all, or by a shuffle join with adaptive
+    skew splitting otherwise. NULL keys are matched null-safely, as a window would
+    give them their own partition.
     """
-    flags = ever_active(df, key, activity, name)
-    return df.join(flags, df[key].eqNullSafe(flags[key]), "left").drop(flags[key])
+    flags = ever_active(df, key, activity, name).withColumnRenamed(key, "_flag_key")
+    joined = join_small(df, flags, df[key].eqNullSafe(F.col("_flag_key")), "left")
+    return joined.drop("_flag_key")

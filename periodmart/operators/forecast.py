@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodmart.session import ensure_checkpoint_dir
+
 
 def _month_index(d):
     return F.year(d) * 12 + F.month(d) - 1
@@ -26,6 +28,10 @@ def linear_seasonal_forecast(series: DataFrame, date_col: str, value_col: str, h
     """
     obs = series.where(F.col(value_col).isNotNull()).select(
         F.col(date_col).alias("d"), F.col(value_col).cast("double").alias("y"), _month_index(F.col(date_col)).alias("t"))
+    # The series is one row per month; checkpointing it (reliably, in the session's
+    # checkpoint folder) lets the fit's several passes read it instead of its lineage.
+    ensure_checkpoint_dir(series.sparkSession)
+    obs = obs.checkpoint(eager=True)
     stats = obs.agg(F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
                     F.var_pop("t").alias("vt"), F.covar_pop("t", "y").alias("cty"),
                     F.max("d").alias("last"))

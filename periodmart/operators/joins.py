@@ -1,0 +1,36 @@
+"""Joins against small per-key tables, broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_ROWS_CONF = "periodmart.broadcast.maxRows"
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def bounded(small: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Keep ``small`` (memory, then disk) and report whether it fits the broadcast bound.
+
+    The bound is checked by counting the kept rows, one pass over data that is
+    then reused by the join. Above the bound the caller joins with a shuffle.
+    """
+    limit = max_rows
+    if limit is None:
+        limit = int(small.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count() <= limit
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
+               max_rows: int | None = None) -> DataFrame:
+    """Join a large table to a per-key table.
+
+    The per-key side is broadcast when its row count is within the bound, so the
+    large side is never shuffled (and a hot key costs nothing extra). Otherwise it
+    is a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    kept, fits = bounded(small, max_rows)
+    right = F.broadcast(kept) if fits else kept
+    return big.join(right, on, how)

@@ -26,10 +26,11 @@ def _sum_if(cond, value: str):
     return F.sum(F.when(cond, F.col(value)))
 
 
-def _attendance_sums(attendances: DataFrame) -> DataFrame:
+def _attendance_sums(attendances: DataFrame, latest=None) -> DataFrame:
     """Per organisation in the latest month: attendance sums per (type, booking),
     per type, over-4-hours per type, and the row count per type."""
-    latest = latest_period_value(attendances)
+    if latest is None:
+        latest = latest_period_value(attendances)
     month = attendances.where(F.col("period_date") == latest)
     aggs = []
     for t in DEPARTMENT_TYPES:
@@ -52,9 +53,13 @@ def _booking_specs():
     return [(b, t, f"att_{_SLUG[t]}_{b}") for t in DEPARTMENT_TYPES for b in BOOKING]
 
 
-def attendance_flow(attendances: DataFrame, dim: DataFrame) -> DataFrame:
-    """12 edges per organisation: booking status -> type, type -> within/over 4 hours."""
-    sums = _with_labels(_attendance_sums(attendances), dim)
+def attendance_flow(attendances: DataFrame, dim: DataFrame, latest=None) -> DataFrame:
+    """12 edges per organisation: booking status -> type, type -> within/over 4 hours.
+
+    ``latest`` (a scalar column) is the attendances fact's latest month, computed
+    from it when not given.
+    """
+    sums = _with_labels(_attendance_sums(attendances, latest), dim)
     for t in DEPARTMENT_TYPES:
         s = _SLUG[t]
         sums = sums.withColumn(f"within_{s}", F.col(f"att_{s}") - F.col(f"over_{s}"))
@@ -76,7 +81,7 @@ def _admission_sums(admissions: DataFrame, latest) -> DataFrame:
 
 
 def admission_flow(attendances: DataFrame, admissions: DataFrame, dim: DataFrame,
-                   mode: str = "corrected") -> DataFrame:
+                   mode: str = "corrected", latest=None) -> DataFrame:
     """15 edges per organisation: booking -> type -> admitted or not -> wait band.
 
     ``mode="corrected"``: type -> 'Not admitted' is the type's attendances minus
@@ -89,8 +94,9 @@ def admission_flow(attendances: DataFrame, admissions: DataFrame, dim: DataFrame
     per-organisation sums and counts (sum over pairs of x = sum(x) * count of the
     other side) so no pairs are materialised; groups without pairs get no edge.
     """
-    latest = latest_period_value(attendances)
-    att = _attendance_sums(attendances)
+    if latest is None:
+        latest = latest_period_value(attendances)
+    att = _attendance_sums(attendances, latest)
     adm = _admission_sums(admissions, latest)
     both = att.join(adm, ["org_code", "period_date"], "left")
     sums = _with_labels(both, dim)

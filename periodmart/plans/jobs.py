@@ -12,7 +12,7 @@ from periodmart.plans.model import AeModels
 
 
 def _m(spark: SparkSession, data_dir: str) -> AeModels:
-    return AeModels(spark, data_dir)
+    return AeModels.for_folder(spark, data_dir)
 
 
 # Staging ---------------------------------------------------------------------
@@ -255,7 +255,7 @@ def period_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revised_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from periodmart.plans import audits
     m = _m(spark, data_dir)
-    return audits.revised_file_changes(m.files, m.conformed)
+    return audits.revised_file_changes(m.files, m.stg_keyed)
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,66 @@
 """The warehouse's model graph over one input folder, built lazily.
 
-``AeModels`` wires the input tables to every model once per instance, so a job
-that needs staging, the dimension and both facts builds each plan once. Nothing
+``AeModels`` wires the input tables to every model once per instance. Nothing
 runs until an action; Catalyst optimises each final plan as a whole.
+
+Staging is read by every mart, check and chart, and the activity flag needs two
+passes over it (the whole-history sums, then every row). With ``persist`` the
+conformed rows, staging and the dimension are kept (memory, spilling to disk) the
+first time they are computed, and ``for_folder`` hands every job of a session the
+same instance for an input folder, the way dashboard queries read marts built
+once. Lost cached blocks are recomputed from lineage, so executor loss costs time,
+not results. ``release`` drops the cached data; input folders are treated as
+immutable while a session uses them.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from periodmart.plans import marts, staging
+from periodmart.operators.snapshot import latest_period_value
 from periodmart.plans.flows import admission_flow, attendance_flow
-from periodmart.sources.tables import crawled_pages, file_lines, held_files
+from periodmart.sources.tables import crawled_pages, file_lines, held_files, spread_small
+
+
+_REGISTRY: dict[tuple[int, str], "AeModels"] = {}
 
 
 class AeModels:
-    def __init__(self, spark: SparkSession, data_dir: str, discover_columns: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, discover_columns: bool = True, persist: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.discover_columns = discover_columns
+        self.persist = persist
+        self._kept: list[DataFrame] = []
+
+    @classmethod
+    def for_folder(cls, spark: SparkSession, data_dir: str) -> "AeModels":
+        """The session's shared model graph for an input folder."""
+        key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"))
+        models = _REGISTRY.get(key)
+        if models is None or models.spark is not spark:
+            models = _REGISTRY[key] = cls(spark, data_dir)
+        return models
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop every cached model of this instance."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        for key, models in list(_REGISTRY.items()):
+            if models is self:
+                del _REGISTRY[key]
 
     @cached_property
     def files(self) -> DataFrame:
@@ -28,7 +68,7 @@ class AeModels:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return file_lines(self.spark, self.data_dir)
+        return spread_small(file_lines(self.spark, self.data_dir))
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -40,7 +80,7 @@ class AeModels:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        return staging.loaded_rows(self.files, self.lines, self.columns)
+        return self._keep(staging.loaded_rows(self.files, self.lines, self.columns))
 
     @cached_property
     def loaded_with_file_id(self) -> DataFrame:
@@ -48,16 +88,20 @@ class AeModels:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        # Only the known columns feed staging, so no header discovery is needed.
-        return staging.conform_columns(staging.loaded_rows(self.files, self.lines, staging.RAW_COLUMNS))
+        return self._keep(staging.conform_columns(self.loaded))
+
+    @cached_property
+    def stg_keyed(self) -> DataFrame:
+        """Staging with each row's domain, file name and line number (kept)."""
+        return self._keep(staging.stg_ae_data(self.conformed, keep_file_keys=True))
 
     @cached_property
     def stg(self) -> DataFrame:
-        return staging.stg_ae_data(self.conformed)
+        return self.stg_keyed.select(*staging.STG_COLUMNS)
 
     @cached_property
     def dim(self) -> DataFrame:
-        return marts.dim_org(self.stg)
+        return self._keep(marts.dim_org(self.stg))
 
     @cached_property
     def admissions(self) -> DataFrame:
@@ -71,14 +115,20 @@ class AeModels:
     def dataset(self) -> DataFrame:
         return marts.admissions_dataset(self.admissions, self.dim)
 
+    @cached_property
+    def latest_fact_month(self):
+        # Both facts hold the same (organisation, month) rows, so the attendances
+        # fact's latest month is read from the admissions fact without the 6x unpivot.
+        return latest_period_value(self.admissions)
+
     @cached_property
     def attendance_edges(self) -> DataFrame:
-        return attendance_flow(self.attendances, self.dim)
+        return attendance_flow(self.attendances, self.dim, self.latest_fact_month)
 
     @cached_property
     def admission_edges(self) -> DataFrame:
-        return admission_flow(self.attendances, self.admissions, self.dim, "corrected")
+        return admission_flow(self.attendances, self.admissions, self.dim, "corrected", self.latest_fact_month)
 
     @cached_property
     def admission_edges_reference(self) -> DataFrame:
-        return admission_flow(self.attendances, self.admissions, self.dim, "reference")
+        return admission_flow(self.attendances, self.admissions, self.dim, "reference", self.latest_fact_month)

@@ -8,14 +8,13 @@ only when every check passes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from periodmart.plans import checks, marts, staging
+from periodmart.plans import checks
+from periodmart.plans.model import AeModels
 from periodmart.sources.sinks import publish_view, replace_partitions, replace_table, table_path
-from periodmart.sources.tables import file_lines, held_files
 
 RAW_TABLE = "raw"
 MARTS = ("dim_org", "fact_ae_admissions", "fact_ae_attendances")
@@ -34,13 +33,12 @@ def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", roo
     and each loaded domain's partition is replaced whole (dynamic overwrite), so a
     rerun leaves the same table. Returns the table as read back.
     """
-    files, lines = held_files(spark, data_dir), file_lines(spark, data_dir)
-    columns = staging.raw_columns(files)
-    loaded = staging.loaded_rows(files, lines, columns)
+    models = AeModels.for_folder(spark, data_dir)
+    columns, loaded = models.columns, models.loaded
     path = table_path(spark, target, RAW_TABLE, root)
     replace_partitions(loaded, path, ("domain",))
     back = spark.read.schema(raw_schema(columns)).option("mergeSchema", "true").parquet(path)
-    domains = files.select("domain").distinct()
+    domains = models.files.select("domain").distinct()
     return back.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
 
 
@@ -53,28 +51,25 @@ def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev", roo
     """Build staging, run its checks, then rebuild the marts only if all pass.
 
     Returns one row per check (kind 'check') and per model ('view' or 'table').
-    Staging is kept in memory and on disk for the build, since the checks and three
-    marts all read it; lost blocks are recomputed from lineage.
+    Staging comes from the session's model graph, which keeps it in memory and on
+    disk, since the checks and three marts all read it; lost blocks are recomputed
+    from lineage.
     """
-    files, lines = held_files(spark, data_dir), file_lines(spark, data_dir)
-    conformed = staging.conform_columns(staging.loaded_rows(files, lines, staging.RAW_COLUMNS))
-    stg = staging.stg_ae_data(conformed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish_view(stg, "stg_ae_data", target)
-        stg_rows = stg.count()
-        report = checks.check_report(conformed, stg).collect()
-        passed = all(r["passed"] for r in report)
-        rows = [(r["check_name"], "check", int(r["failures"]), "pass" if r["passed"] else "fail") for r in report]
-        rows.append(("stg_ae_data", "view", stg_rows, "built"))
-        models = {"dim_org": marts.dim_org(stg), "fact_ae_admissions": marts.fact_ae_admissions(stg),
-                  "fact_ae_attendances": marts.fact_ae_attendances(stg)}
-        for name, df in models.items():
-            if passed:
-                written = replace_table(df, table_path(spark, target, name, root))
-                rows.append((name, "table", written, "built"))
-            else:
-                rows.append((name, "table", None, "skipped"))
-    finally:
-        stg.unpersist()
+    models = AeModels.for_folder(spark, data_dir)
+    stg = models.stg
+    publish_view(stg, "stg_ae_data", target)
+    stg_rows = stg.count()
+    report = checks.check_report(models.conformed, stg).collect()
+    passed = all(r["passed"] for r in report)
+    rows = [(r["check_name"], "check", int(r["failures"]), "pass" if r["passed"] else "fail") for r in report]
+    rows.append(("stg_ae_data", "view", stg_rows, "built"))
+    tables = {"dim_org": models.dim, "fact_ae_admissions": models.admissions,
+              "fact_ae_attendances": models.attendances}
+    for name, df in tables.items():
+        if passed:
+            written = replace_table(df, table_path(spark, target, name, root))
+            rows.append((name, "table", written, "built"))
+        else:
+            rows.append((name, "table", None, "skipped"))
     schema = "item string, kind string, rows bigint, status string"
     return spark.createDataFrame(rows, schema)

@@ -65,7 +65,7 @@ def align_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[str], va
     fields become NULL; nothing else is changed.
     """
     joined = lines.select(key, *keep, values.alias("_values")).join(layouts, key, "inner")
-    picked = [empty_to_null(F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_values", F.col(f"_pos_{c}"))))
-              .alias(c) for c in columns]
+    # Position 0 (absent) reads index -1, which ``get`` turns into NULL.
+    picked = [empty_to_null(F.get("_values", F.col(f"_pos_{c}") - 1)).alias(c) for c in columns]
     carried = [c for c in layouts.columns if c != key and not c.startswith("_pos_")]
     return joined.select(key, *carried, *keep, *picked)

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than the
+    session's parallelism (a small file with one row group reads as one task).
+
+    Large inputs already scan as many partitions and are returned unchanged, so
+    no shuffle is added where the data is big.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def held_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FILES)
 
