@@ -37,7 +37,8 @@ def _anchors_of_pages(batches):
         for domain, url, html in zip(pdf["domain"], pdf["url"], pdf["html"]):
             for pos, href, resolved in page_anchors(url, html):
                 out.append((domain, url, pos, href, resolved))
-        yield pd.DataFrame(out, columns=["domain", "page_url", "pos", "href", "url"]).astype({"pos": "int32"})
+        frame = pd.DataFrame(out, columns=["domain", "page_url", "pos", "href", "url"], dtype=object)
+        yield frame.astype({"pos": "int32"})
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
