@@ -335,6 +335,19 @@ def four_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.four_hour_performance(_m(spark, data_dir).attendances)
 
 
+def four_hour_performance_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from periodmart.plans import analysis
+    m = _m(spark, data_dir)
+    return analysis.four_hour_performance_by_region(m.attendances, m.dim)
+
+
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held files the coverage audit cannot date from their first data line."""
+    from periodmart.plans import discovery
+    m = _m(spark, data_dir)
+    return discovery.unreadable_files(m.files, m.lines)
+
+
 def four_hour_performance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from periodmart.plans import analysis
     return analysis.four_hour_performance_percentiles(
