@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.operators import discovery as ops
 from periodmart.plans.ae_schema import FIRST_CSV_YEAR, INDEX_PAGE_SUFFIX, YEAR_PAGE_PATTERN
 
+LOG = logging.getLogger("periodmart.coverage")
+
 CALENDAR_FIRST_YEAR = 2016
 CALENDAR_LAST_YEAR = 2026
 
@@ -65,6 +69,16 @@ def unreadable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return ops.file_periods(files, lines).where(F.col("month").isNull()).select("domain", "file_name")
 
 
+def warn_unreadable(files: DataFrame, lines: DataFrame, sample: int = 20) -> int:
+    """Log a warning naming unreadable files (first ``sample`` of them); never raises."""
+    bad = unreadable_files(files, lines)
+    count = bad.count()
+    if count:
+        names = [f"{r['domain']}/{r['file_name']}" for r in bad.orderBy("domain", "file_name").limit(sample).collect()]
+        LOG.warning("%d held files have no readable period in their first data line: %s", count, ", ".join(names))
+    return count
+
+
 def list_files(files: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Held files whose name ends with ``suffix`` (case-sensitive), with sizes."""
     return files.where(F.col("file_name").endswith(suffix)).select("domain", "file_name", "size_bytes")

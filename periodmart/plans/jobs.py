@@ -45,9 +45,16 @@ def flag_ever_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return ever_active(staged, "org_code", staging.activity_total(), "has_ae_attendance_data")
 
 
-def stg_ae_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned staging rows with the whole-history activity flag."""
-    return _m(spark, data_dir).stg
+def stg_ae_data(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
+    """Cleaned staging rows with the whole-history activity flag, published as a view.
+
+    Rows whose period can't be read are left out and listed by
+    ``unparseable_period_rows``.
+    """
+    from periodmart.sources.sinks import publish_view
+    stg = _m(spark, data_dir).stg
+    publish_view(stg, "stg_ae_data", target)
+    return stg
 
 
 def unparseable_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,8 +325,10 @@ def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage per fiscal month; unreadable files are reported as a warning only."""
     from periodmart.plans import discovery
     m = _m(spark, data_dir)
+    discovery.warn_unreadable(m.files, m.lines)
     return discovery.audit_monthly_coverage(m.files, m.lines)
 
 

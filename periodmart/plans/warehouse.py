@@ -8,6 +8,8 @@ only when every check passes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from periodmart.plans import checks
 from periodmart.plans.model import AeModels
 from periodmart.sources.sinks import publish_view, replace_partitions, replace_table, table_path
 
+LOG = logging.getLogger("periodmart.load")
+
 RAW_TABLE = "raw"
 MARTS = ("dim_org", "fact_ae_admissions", "fact_ae_attendances")
 
@@ -39,7 +43,10 @@ def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", roo
     replace_partitions(loaded, path, ("domain",))
     back = spark.read.schema(raw_schema(columns)).option("mergeSchema", "true").parquet(path)
     domains = models.files.select("domain").distinct()
-    return back.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
+    table = back.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
+    for r in loaded_rows_per_domain(table).collect():
+        LOG.info("loaded %s rows into %s/%s (domain %s)", r["rows"], target, RAW_TABLE, r["domain"])
+    return table
 
 
 def loaded_rows_per_domain(raw: DataFrame) -> DataFrame:
