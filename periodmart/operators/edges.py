@@ -33,6 +33,18 @@ def sum_edges(df: DataFrame, keys: Sequence[str], edges: Sequence[Edge]) -> Data
     return edges_from_columns(grouped, keys, [(e.source, e.target, f"_e{i}") for i, e in enumerate(edges)])
 
 
+def residual(total: Column | str, parts: Sequence[Column | str]) -> Column:
+    """The remainder edge's value: SUM(total) minus the sum of SUM(part) over the parts.
+
+    A difference of sums, not a sum of differences; it may be negative and is NULL
+    when any side is NULL.
+    """
+    rest = F.sum(parts[0])
+    for p in parts[1:]:
+        rest = rest + F.sum(p)
+    return F.sum(total) - rest
+
+
 def edges_from_columns(df: DataFrame, keys: Sequence[str], specs: Sequence[tuple]) -> DataFrame:
     """Turn per-group value columns into edge rows.
 
