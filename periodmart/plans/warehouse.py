@@ -49,6 +49,29 @@ def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", roo
     return table
 
 
+def load_csv_domain(spark: SparkSession, csv_root: str, domain: str, target: str = "dev",
+                    root: str | None = None, pattern: str = "*.csv") -> DataFrame:
+    """Load one collection's folder of CSV files (``<csv_root>/<domain>/``) into its raw table.
+
+    Files are read by header name (known columns first, then any other header name
+    found), written as the domain's partition of the raw dataset (replacing it
+    whole), and the table is returned as read back. Other domains are untouched.
+    """
+    from periodmart.plans.ae_schema import RAW_COLUMNS
+    from periodmart.session import join_path
+    from periodmart.sources.csv_by_name import read_csv_by_name
+
+    table = read_csv_by_name(spark, join_path(csv_root, domain), pattern=pattern, known=RAW_COLUMNS)
+    columns = [c for c in table.columns if c not in ("path", "folder", "file_name", "row_no")]
+    loaded = table.select(F.lit(domain).alias("domain"), "file_name", "row_no", *columns)
+    path = table_path(spark, target, RAW_TABLE, root)
+    replace_partitions(loaded, path, ("domain",))
+    back = spark.read.option("mergeSchema", "true").parquet(path).where(F.col("domain") == domain)
+    rows = back.count()
+    LOG.info("loaded %s rows into %s/%s (domain %s)", rows, target, RAW_TABLE, domain)
+    return back.select("domain", "file_name", "row_no", *columns)
+
+
 def loaded_rows_per_domain(raw: DataFrame) -> DataFrame:
     """The load's report: rows per domain, total rows included."""
     return raw.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))

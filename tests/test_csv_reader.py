@@ -50,3 +50,25 @@ def test_explicit_columns_and_listing(spark, scratch_dir):
     assert df.where(F.col("count_a").isNotNull()).count() == 2
     listed = sorted(os.path.basename(r["path"]) for r in list_folder(spark, os.path.join(root, "coll")).collect())
     assert listed == ["current.csv", "empty.csv", "header_only.csv", "reordered.csv", "short.csv"]
+
+
+def test_csv_folder_to_raw_table_to_staging(spark, scratch_dir):
+    from periodmart.plans import staging, warehouse
+
+    root = os.path.join(scratch_dir, "csv")
+    coll = os.path.join(root, "ae_demo")
+    # Made-up monthly files: a current header with a note column and a legacy header.
+    write(coll, "May-2020.csv",
+          "Period,Org Code,Parent Org,Org name,A&E attendances Type 1,Other emergency admissions,Data quality note\r\n"
+          'E-MAY-2020,R1,REGION ,"NAME, ONE",12,3,revised\r\nE-MAY-2020,TOTAL,TOTAL,TOTAL,12,3,\r\n')
+    write(coll, "Jan-2017.csv",
+          "Period,Org Code,Parent Org,Org name,Number of A&E attendances Type 1,Other emergency admissions\r\n"
+          "E-JANUARY-2017,R1,REGION ,NAME ONE,*,1\r\n")
+    raw = warehouse.load_csv_domain(spark, root, "ae_demo", root=os.path.join(scratch_dir, "wh"))
+    assert raw.count() == 3
+    again = warehouse.load_csv_domain(spark, root, "ae_demo", root=os.path.join(scratch_dir, "wh"))
+    assert again.count() == 3
+    stg = staging.stg_ae_data(staging.conform_columns(again))
+    got = {r["period"]: (r["ae_attendances_type_1"], r["other_emergency_admissions"], r["has_ae_attendance_data"])
+           for r in stg.collect()}
+    assert got == {"E-MAY-2020": (12, 3, True), "E-JANUARY-2017": (None, 1, True)}
