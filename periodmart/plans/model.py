@@ -5,8 +5,8 @@ runs until an action; Catalyst optimises each final plan as a whole.
 
 Staging is read by every mart, check and chart, and the activity flag needs two
 passes over it (the whole-history sums, then every row). With ``persist`` the
-conformed rows, staging and the dimension are kept (memory, spilling to disk) the
-first time they are computed, and ``for_folder`` hands every job of a session the
+aligned and conformed rows, staging, the dimension and the latest-month flow edges
+are kept (memory, spilling to disk) the first time they are computed, and ``for_folder`` hands every job of a session the
 same instance for an input folder, the way dashboard queries read marts built
 once. Lost cached blocks are recomputed from lineage, so executor loss costs time,
 not results. ``release`` drops the cached data; input folders are treated as
@@ -123,12 +123,14 @@ class AeModels:
 
     @cached_property
     def attendance_edges(self) -> DataFrame:
-        return attendance_flow(self.attendances, self.dim, self.latest_fact_month)
+        return self._keep(attendance_flow(self.attendances, self.dim, self.latest_fact_month))
 
     @cached_property
     def admission_edges(self) -> DataFrame:
-        return admission_flow(self.attendances, self.admissions, self.dim, "corrected", self.latest_fact_month)
+        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "corrected",
+                                         self.latest_fact_month))
 
     @cached_property
     def admission_edges_reference(self) -> DataFrame:
-        return admission_flow(self.attendances, self.admissions, self.dim, "reference", self.latest_fact_month)
+        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "reference",
+                                         self.latest_fact_month))
