@@ -4,11 +4,23 @@ returns the result DataFrame (lazy; the caller decides when to act).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodmart.plans import dashboard, marts, staging
+from periodmart.operators import discovery as ops
+from periodmart.operators.activity import ever_active
+from periodmart.operators.forecast import linear_seasonal_forecast
+from periodmart.operators.snapshot import latest_period as latest
+from periodmart.plans import analysis, audits, checks, dashboard, discovery, marts, staging, warehouse
+from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
 from periodmart.plans.model import AeModels
+from periodmart.session import ensure_checkpoint_dir, join_path
+from periodmart.sources.sinks import publish_view
+from periodmart.sources.tables import FILES, is_directory
+from periodmart.streaming import alerts, ingest
+from periodmart.streaming.arrivals import file_arrivals, stream_paths
 
 
 def _m(spark: SparkSession, data_dir: str) -> AeModels:
@@ -40,7 +52,6 @@ def row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_ever_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per organisation code, whether it ever had attendances."""
-    from periodmart.operators.activity import ever_active
     staged = staging.staged_rows(_m(spark, data_dir).conformed)
     return ever_active(staged, "org_code", staging.activity_total(), "has_ae_attendance_data")
 
@@ -51,7 +62,6 @@ def stg_ae_data(spark: SparkSession, data_dir: str, target: str = "dev") -> Data
     Rows whose period can't be read are left out and listed by
     ``unparseable_period_rows``.
     """
-    from periodmart.sources.sinks import publish_view
     stg = _m(spark, data_dir).stg
     publish_view(stg, "stg_ae_data", target)
     return stg
@@ -81,7 +91,6 @@ def admissions_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.operators.snapshot import latest_period as latest
     return latest(_m(spark, data_dir).stg, "period_date", "latest_period_date")
 
 
@@ -197,17 +206,14 @@ def admission_sankey_for_trusts(spark: SparkSession, data_dir: str, k: int = 3,
 # Checks ----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import checks
     return checks.check_not_null(_m(spark, data_dir).conformed)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import checks
     return checks.check_unique(_m(spark, data_dir).stg)
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import checks
     m = _m(spark, data_dir)
     return checks.check_report(m.conformed, m.stg)
 
@@ -216,117 +222,95 @@ def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
     """Replace each domain's raw table in the target and return the table as loaded."""
-    from periodmart.plans import warehouse
     return warehouse.load_raw_domain(spark, data_dir, target)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
     """Build staging, run the checks, rebuild the marts when all pass; report each step."""
-    from periodmart.plans import warehouse
     return warehouse.build_warehouse(spark, data_dir, target)
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     m = _m(spark, data_dir)
     return audits.load_row_count(m.files, m.loaded)
 
 
 def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     return audits.header_variants(_m(spark, data_dir).files)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     m = _m(spark, data_dir)
     return audits.infer_column_types(m.files, m.loaded)
 
 
 def unparsable_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     return audits.unparsable_measure_values(_m(spark, data_dir).loaded)
 
 
 def total_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     m = _m(spark, data_dir)
     return audits.total_row_reconciliation(m.files, m.conformed)
 
 
 def period_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     return audits.period_spelling_conflicts(_m(spark, data_dir).stg)
 
 
 def revised_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import audits
     m = _m(spark, data_dir)
     return audits.revised_file_changes(m.files, m.stg_keyed)
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import discovery
     return discovery.list_files(_m(spark, data_dir).files)
 
 
 # Discovery and coverage --------------------------------------------------------
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import discovery
     return discovery.links(_m(spark, data_dir).pages)
 
 
 def year_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import discovery
     return discovery.year_pages(discovery.links(_m(spark, data_dir).pages))
 
 
 def file_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import discovery
     return discovery.file_links(discovery.links(_m(spark, data_dir).pages))
 
 
 def select_year_range(spark: SparkSession, data_dir: str, from_year: int | None = None,
                       to_year: int | None = None, all_years: bool = True) -> DataFrame:
-    from periodmart.plans import discovery
     return discovery.selected_year_pages(discovery.links(_m(spark, data_dir).pages), from_year, to_year, all_years)
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.operators import discovery as ops
-    from periodmart.plans import discovery
     m = _m(spark, data_dir)
     return ops.new_files(discovery.file_links(discovery.links(m.pages)), m.files)
 
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import discovery
     m = _m(spark, data_dir)
     return discovery.discover_new_files(m.pages, m.files)
 
 
 def file_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.operators import discovery as ops
     m = _m(spark, data_dir)
     return ops.file_periods(m.files, m.lines)
 
 
 def files_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.operators import discovery as ops
     m = _m(spark, data_dir)
     return ops.files_by_month(ops.file_periods(m.files, m.lines))
 
 
 def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.operators import discovery as ops
-    from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
     return ops.fiscal_calendar(_m(spark, data_dir).files, CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR)
 
 
 def audit_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per fiscal month; unreadable files are reported as a warning only."""
-    from periodmart.plans import discovery
     m = _m(spark, data_dir)
     discovery.warn_unreadable(m.files, m.lines)
     return discovery.audit_monthly_coverage(m.files, m.lines)
@@ -335,49 +319,41 @@ def audit_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses ----------------------------------------------------------------------
 
 def attendances_by_month_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     return analysis.attendances_by_month_and_type(_m(spark, data_dir).attendances)
 
 
 def four_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     return analysis.four_hour_performance(_m(spark, data_dir).attendances)
 
 
 def four_hour_performance_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     m = _m(spark, data_dir)
     return analysis.four_hour_performance_by_region(m.attendances, m.dim)
 
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held files the coverage audit cannot date from their first data line."""
-    from periodmart.plans import discovery
     m = _m(spark, data_dir)
     return discovery.unreadable_files(m.files, m.lines)
 
 
 def four_hour_performance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     return analysis.four_hour_performance_percentiles(
         analysis.four_hour_performance(_m(spark, data_dir).attendances))
 
 
 def join_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     m = _m(spark, data_dir)
     return analysis.join_facts(m.attendances, m.admissions)
 
 
 def flow_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    from periodmart.plans import analysis
     m = _m(spark, data_dir)
     return analysis.flow_balance_check(m.attendance_edges, m.admission_edges)
 
 
 def admissions_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Monthly admissions with a trend-and-season forecast and 95% bounds."""
-    from periodmart.operators.forecast import linear_seasonal_forecast
     monthly = dashboard.monthly_admissions(_m(spark, data_dir).dataset)
     return linear_seasonal_forecast(monthly.select("period_date", "ae_admissions"), "period_date",
                                     "ae_admissions", horizon)
@@ -386,19 +362,13 @@ def admissions_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -
 # Streaming ---------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    import hashlib
 
-    from periodmart.session import ensure_checkpoint_dir, join_path
-    from periodmart.streaming.arrivals import stream_paths
     digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
     return stream_paths(join_path(ensure_checkpoint_dir(spark), "streams", digest), name)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-file records of ``data_dir`` as a stream (new record files are picked up)."""
-    from periodmart.session import join_path
-    from periodmart.sources.tables import FILES, is_directory
-    from periodmart.streaming.arrivals import file_arrivals
     table = join_path(data_dir, f"{FILES}.parquet")
     if is_directory(spark, table):
         return file_arrivals(spark, table)
@@ -407,7 +377,6 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest arriving files into the raw dataset exactly once; return the table so far."""
-    from periodmart.streaming import ingest
     table, checkpoint = _stream_root(spark, data_dir, "raw_ingest")
     query = ingest.start_raw_ingest(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
     query.awaitTermination()
@@ -416,7 +385,6 @@ def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging keys held more than once over all files arrived so far."""
-    from periodmart.streaming import alerts
     table, checkpoint = _stream_root(spark, data_dir, "duplicate_alerts")
     query = alerts.start_duplicate_alerts(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
     query.awaitTermination()
@@ -425,7 +393,6 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly coverage audit over all files arrived so far."""
-    from periodmart.streaming import alerts
     table, checkpoint = _stream_root(spark, data_dir, "coverage_alerts")
     query = alerts.start_coverage_alerts(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
     query.awaitTermination()
