@@ -38,3 +38,14 @@ def test_filters_reach_the_scan(spark):
     text = m.lines.where(F.col("row_no") == 1).select("file_id", "period")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(row_no), EqualTo(row_no,1)]" in text
+
+
+def test_hot_code_rows_are_not_shuffled_by_code(spark):
+    # The placeholder code repeats many times per file; staging must not shuffle rows by code.
+    m = AeModels(spark, tables("sf0.001"), persist=False)
+    stg = m.stg
+    stg.write.format("noop").mode("overwrite").save()
+    text = plan_text(stg)
+    assert "BroadcastHashJoin" in text
+    row_side = text.split("BroadcastExchange")[0]
+    assert "hashpartitioning(org_code" not in row_side.replace(" ", "")
