@@ -72,3 +72,29 @@ def test_csv_folder_to_raw_table_to_staging(spark, scratch_dir):
     got = {r["period"]: (r["ae_attendances_type_1"], r["other_emergency_admissions"], r["has_ae_attendance_data"])
            for r in stg.collect()}
     assert got == {"E-MAY-2020": (12, 3, True), "E-JANUARY-2017": (None, 1, True)}
+
+
+def test_column_and_file_order_do_not_change_rows(spark, scratch_dir):
+    import random
+
+    header = ["Period", "Org Code", "Parent Org", "Org name", "Count A", "Count B"]
+    # Made-up rows for the test, including an empty cell and a quoted comma.
+    rows = [["P-MAY-2020", f"R{i}", "REG ", f"NAME {i}, X", str(i), "" if i % 3 else "9"] for i in range(12)]
+
+    def write_set(folder, seed):
+        rng = random.Random(seed)
+        for f in range(3):
+            order = list(range(len(header)))
+            rng.shuffle(order)
+            lines = [",".join(f'"{header[j]}"' for j in order)]
+            lines += [",".join(f'"{r[j]}"' if "," in r[j] else r[j] for j in order) for r in rows[f * 4:(f + 1) * 4]]
+            write(folder, f"file-{(f * 7 + seed) % 3}.csv", "\r\n".join(lines) + "\r\n")
+
+    a, b = os.path.join(scratch_dir, "a", "coll"), os.path.join(scratch_dir, "b", "coll")
+    write_set(a, 1)
+    write_set(b, 2)
+    cols = ["period", "org_code", "parent_org", "org_name", "count_a", "count_b"]
+    read_a = read_csv_by_name(spark, a, columns=cols).select(*cols).collect()
+    read_b = read_csv_by_name(spark, b, columns=cols).select(*cols).collect()
+    assert sorted(map(tuple, read_a)) == sorted(map(tuple, read_b))
+    assert sorted(r["org_code"] for r in read_a) == sorted(r[1] for r in rows)

@@ -150,3 +150,19 @@ def test_top_admission_months_ranks_with_ties(spark):
     dataset = marts.admissions_dataset(marts.fact_ae_admissions(stg), marts.dim_org(stg))
     top = [(r["rank"], r["period_date"].month) for r in dashboard.top_admission_months(dataset, 3).collect()]
     assert top == [(1, 2), (2, 3), (3, 1)]
+
+
+def test_pivot_by_region_agrees_with_region_totals(spark):
+    from tests.conftest import tables
+    from periodmart.plans.model import AeModels
+
+    m = AeModels(spark, tables("sf0.001"), persist=False)
+    long = {(r["current_parent_org"], r["period_date"]): r["ae_admissions"]
+            for r in dashboard.admissions_by_region_month(m.dataset).collect()}
+    wide = dashboard.admissions_pivot_by_region(m.dataset)
+    regions = [c for c in wide.columns if c != "period_date"]
+    assert set(regions) == {r for r, _ in long}
+    for row in wide.collect():
+        for region in regions:
+            expected = long.get((region, row["period_date"]))
+            assert row[region] == (None if expected is None else float(expected))
