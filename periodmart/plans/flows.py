@@ -87,7 +87,7 @@ def admission_flow(attendances: DataFrame, admissions: DataFrame, dim: DataFrame
     ``mode="corrected"``: type -> 'Not admitted' is the type's attendances minus
     its admissions, so every type node balances.
 
-    ``mode="reference"``: the published dashboard's arithmetic. It joins each
+    ``mode="published"``: the published dashboard's arithmetic. It joins each
     admissions row to every attendances row of the same organisation, month and
     type (two booking rows per type), so admissions are subtracted once per pair,
     and 'Other' subtracts Type 2 admissions. The pair sums are computed from
@@ -105,14 +105,14 @@ def admission_flow(attendances: DataFrame, admissions: DataFrame, dim: DataFrame
         s = _SLUG[t]
         if mode == "corrected":
             not_admitted = F.col(f"att_{s}") - F.col(f"adm_{s}")
-        elif mode == "reference":
+        elif mode == "published":
             sub = "adm_t2_for_other" if t == "Other" else f"adm_{s}"
             not_admitted = F.col(f"att_{s}") * F.col("n_adm") - F.col(sub) * F.col(f"n_att_{s}")
             sums = sums.withColumn(f"pairs_{s}", F.coalesce(F.col("n_adm"), F.lit(0)) * F.col(f"n_att_{s}") > 0)
         else:
             raise ValueError(f"unknown mode {mode!r}")
         sums = sums.withColumn(f"not_adm_{s}", not_admitted)
-        specs.append((t, "Not admitted", f"not_adm_{s}") + ((f"pairs_{s}",) if mode == "reference" else ()))
+        specs.append((t, "Not admitted", f"not_adm_{s}") + ((f"pairs_{s}",) if mode == "published" else ()))
         specs.append((t, "Emergency Admissions", f"adm_{s}"))
     sums = sums.withColumn("under_4", F.col("adm_total") - (F.col("adm_4_12") + F.col("adm_12plus")))
     specs += [("Emergency Admissions", "Waited under 4 hrs", "under_4"),

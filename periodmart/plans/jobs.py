@@ -121,7 +121,8 @@ def admission_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admission_flow_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _m(spark, data_dir).admission_edges_reference
+    """The admission flow with the published dashboard's 'Not admitted' arithmetic."""
+    return _m(spark, data_dir).admission_edges_published
 
 
 # Dashboard -------------------------------------------------------------------

@@ -131,6 +131,6 @@ class AeModels:
                                          self.latest_fact_month))
 
     @cached_property
-    def admission_edges_reference(self) -> DataFrame:
-        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "reference",
+    def admission_edges_published(self) -> DataFrame:
+        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "published",
                                          self.latest_fact_month))

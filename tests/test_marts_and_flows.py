@@ -72,13 +72,13 @@ def test_facts_fan_out(spark, worked):
     assert totals == {JUN: 40, MAY: 0}
 
 
-def test_worked_flow_corrected_and_reference(spark, worked):
+def test_worked_flow_corrected_and_published(spark, worked):
     dim, adm, att = marts.dim_org(worked), marts.fact_ae_admissions(worked), marts.fact_ae_attendances(worked)
     corrected = edges_dict(admission_flow(att, adm, dim, "corrected"))
-    reference = edges_dict(admission_flow(att, adm, dim, "reference"))
-    assert len(corrected) == len(reference) == 15
+    published = edges_dict(admission_flow(att, adm, dim, "published"))
+    assert len(corrected) == len(published) == 15
     assert [corrected[(t, "Not admitted")] for t in ("Type 1", "Type 2", "Other")] == [80, 19, 48]
-    assert [reference[(t, "Not admitted")] for t in ("Type 1", "Type 2", "Other")] == [50, 16, 49]
+    assert [published[(t, "Not admitted")] for t in ("Type 1", "Type 2", "Other")] == [50, 16, 49]
     assert corrected[("Emergency Admissions", "Waited under 4 hrs")] == 30
     assert corrected[("unplanned", "Type 1")] == 100 and corrected[("booked", "Type 1")] == 10
     flow = attendance_flow(att, dim)
