@@ -35,6 +35,7 @@ def brute(spark, data_dir):
     for domain, page, y in years:
         latest_year[page] = max(latest_year[page], y)
     chosen = {(d, url): y for (d, page, y), (_, url) in years.items() if FIRST_CSV_YEAR <= y <= latest_year[page]}
+    selected = [(d, page, y, url) for (d, page, y), (_, url) in years.items() if FIRST_CSV_YEAR <= y <= latest_year[page]]
     file_links = [l for l in links if not l[1].endswith(INDEX_PAGE_SUFFIX) and l[3].lower().endswith(".csv")]
     fresh = [l + (l[4].rsplit("/", 1)[-1],) for l in file_links if (l[0], l[4].rsplit("/", 1)[-1]) not in held]
     discovered = {}
@@ -46,6 +47,7 @@ def brute(spark, data_dir):
     return {
         "extract_links": links,
         "year_pages": [(d, p, y, u) for (d, p, y), (_, u) in years.items()],
+        "select_year_range": selected,
         "file_links": file_links,
         "new_files": fresh,
         "discover_new_files": list(discovered.values()),
