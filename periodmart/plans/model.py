@@ -28,6 +28,9 @@ from periodmart.sources.tables import crawled_pages, file_lines, held_files, spr
 
 _REGISTRY: dict[tuple[int, str], "AeModels"] = {}
 
+# Session setting: "false" turns off keeping the shared models (read built marts instead).
+PERSIST_CONF = "periodmart.models.persist"
+
 
 class AeModels:
     def __init__(self, spark: SparkSession, data_dir: str, discover_columns: bool = True, persist: bool = True):
@@ -43,7 +46,8 @@ class AeModels:
         key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"))
         models = _REGISTRY.get(key)
         if models is None or models.spark is not spark:
-            models = _REGISTRY[key] = cls(spark, data_dir)
+            persist = spark.conf.get(PERSIST_CONF, "true").lower() != "false"
+            models = _REGISTRY[key] = cls(spark, data_dir, persist=persist)
         return models
 
     def _keep(self, df: DataFrame) -> DataFrame:
