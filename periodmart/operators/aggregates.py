@@ -66,8 +66,3 @@ def pivot_series(df: DataFrame, index: str, series: str, metric: str, values: Se
 def filter_options(df: DataFrame, column: str) -> DataFrame:
     """Ascending distinct non-NULL values of a column, as a filter offers them."""
     return df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
-
-
-def sum_or_null(c: Column | str) -> Column:
-    """SUM skipping NULLs, NULL when every term is NULL (Spark's SUM)."""
-    return F.sum(c)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from periodmart.functions.text import bracket_label
 from periodmart.operators.filters import active_only
-from periodmart.operators.joins import join_small
 from periodmart.operators.reshape import unpivot_groups
-from periodmart.operators.snapshot import latest_period_value, smallest_at_latest
+from periodmart.operators.snapshot import enrich_with_dimension, latest_period_value, smallest_at_latest
 from periodmart.plans.ae_schema import ATTENDANCE_CELLS, NO_CURRENT_PARENT
 from periodmart.plans.staging import admissions_total
 
@@ -87,6 +86,6 @@ def admissions_dataset(admissions: DataFrame, dim: DataFrame) -> DataFrame:
 
     History rows carry the current name and region, not the month's own.
     """
-    joined = join_small(admissions, dim, "org_code", "inner")
+    joined = enrich_with_dimension(admissions, dim, "org_code")
     return joined.select(*admissions.columns, "current_parent_org", "current_org_name",
                          bracket_label(F.col("current_org_name"), F.col("org_code")).alias("Org"))

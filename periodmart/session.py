@@ -38,18 +38,6 @@ def local_session(app_name: str = "periodmart", cores: int | str = "*", shuffle_
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
-
-    Raises when it is unset: callers that run outside a cluster (tests, tools) set
-    it themselves before calling.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-    return root.rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback=None) -> str:
     """The session's checkpoint folder; where none is set (tests, tools), set one.
 

@@ -97,3 +97,26 @@ def test_materialize_view_and_table(spark, scratch_dir):
     assert sorted(r["id"] for r in table.collect()) == [1, 2]
     again = materialize(df.where("id = 1"), "things", "table", "prod", root=os.path.join(scratch_dir, "wh"))
     assert again.count() == 1
+
+
+def test_rename_distinct_and_enrich(spark):
+    from periodmart.operators.projection import rename_columns
+    from periodmart.operators.snapshot import distinct_keys, enrich_with_dimension
+
+    raw = spark.createDataFrame([("A ", "x", 1), ("A ", "x", 2), ("B", "y", 3)], "`Org Code` string, `Org name` string, n long")
+    named = rename_columns(raw, {"Org Code": "org_code", "Org name": "org_name"}, keep=["n"])
+    assert named.columns == ["n", "org_code", "org_name"]
+    assert sorted(r["org_code"] for r in distinct_keys(named, ["org_code"]).collect()) == ["A ", "B"]
+    dim = spark.createDataFrame([("A ", "P1"), ("B", "P2")], "org_code string, parent string")
+    joined = enrich_with_dimension(named, dim)
+    assert joined.columns.count("org_code") == 1 and joined.count() == 3
+
+
+def test_command_line_runner_writes_parquet(spark, scratch_dir):
+    from periodmart.__main__ import JOBS, main
+    from tests.conftest import tables
+
+    assert "admissions_over_time" in JOBS and "stream_load_new_files" in JOBS
+    out = os.path.join(scratch_dir, "out")
+    main(["region_filter_options", tables("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
