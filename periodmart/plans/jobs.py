@@ -246,7 +246,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsable_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.unparsable_measure_values(_m(spark, data_dir).loaded)
+    m = _m(spark, data_dir)
+    return audits.unparsable_measure_values(m.files, m.loaded)
 
 
 def total_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,10 +115,15 @@ counts AS (
            count(*) FILTER (WHERE data_quality_note IS NOT NULL AND NOT regexp_full_match(data_quality_note, '-?[0-9]+')) AS bad_count
     FROM loaded GROUP BY domain
 ),
+header_fields AS (
+    SELECT domain, unnest(header) AS h, unnest(generate_series(1, len(header))) AS pos FROM files_h
+),
 present AS (
-    SELECT DISTINCT domain, unnest(names) AS column_name FROM files_h
+    SELECT DISTINCT domain, header_name, regexp_replace(regexp_replace(lower(header_name), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS column_name
+    FROM (SELECT domain, CASE WHEN pos = 1 THEN regexp_replace(h, '^' || chr(65279), '') ELSE h END AS header_name
+          FROM header_fields)
 )
-SELECT p.domain, p.column_name, CAST(coalesce(c.value_count, 0) AS BIGINT) AS value_count,
+SELECT p.domain, p.header_name AS column_name, CAST(coalesce(c.value_count, 0) AS BIGINT) AS value_count,
        CAST(coalesce(c.bad_count, 0) AS BIGINT) AS bad_count,
        CASE WHEN coalesce(c.value_count, 0) > 0 AND coalesce(c.bad_count, 0) = 0 THEN 'bigint' ELSE 'string' END AS inferred_type
 FROM present p LEFT JOIN counts c ON c.domain = p.domain AND c.column_name = p.column_name
