@@ -69,6 +69,36 @@ def test_time_rollup_ratio_and_pivot(spark):
     assert [(r["R1"], r["R2"]) for r in wide] == [(10.0, 0.0), (None, None)]
 
 
+def test_forecast_recovers_trend_and_season(spark):
+    season = [50, -20, 0, 10, 5, -40, 30, 0, -15, 25, -30, -15]
+    months = [dt.date(2019 + (m // 12), m % 12 + 1, 1) for m in range(40)]
+    series = spark.createDataFrame([(d, 1000 + 10 * i + season[d.month - 1]) for i, d in enumerate(months)],
+                                   "period_date date, v long")
+    out = linear_seasonal_forecast(series, "period_date", "v", horizon=14).where("is_forecast").collect()
+    for r in out:
+        i = (r["period_date"].year - 2019) * 12 + r["period_date"].month - 1
+        assert abs(r["forecast"] - (1000 + 10 * i + season[r["period_date"].month - 1])) < 1e-6
+        assert abs(r["forecast_upper"] - r["forecast_lower"]) < 1e-6
+    assert len(out) == 14
+
+
+def test_forecast_beats_the_mean_on_a_held_out_year(spark):
+    from periodmart.plans import dashboard
+    from periodmart.plans.model import AeModels
+    from tests.conftest import tables
+
+    monthly = dashboard.monthly_admissions(AeModels(spark, tables("sf0.1"), persist=False).dataset)
+    rows = sorted((r["period_date"], r["ae_admissions"]) for r in monthly.collect())
+    cut = rows[-12][0]
+    train = [v for d, v in rows if d < cut]
+    held = [(d, v) for d, v in rows if d >= cut]
+    fit = {r["period_date"]: r["forecast"] for r in linear_seasonal_forecast(
+        monthly.where(F.col("period_date") < cut), "period_date", "ae_admissions", 12).collect() if r["is_forecast"]}
+    model_error = sum(abs(fit[d] - v) for d, v in held) / len(held)
+    mean_error = sum(abs(sum(train) / len(train) - v) for _, v in held) / len(held)
+    assert model_error < mean_error
+
+
 def test_forecast_recovers_exact_trend(spark):
     months = [dt.date(2019 + (m // 12), m % 12 + 1, 1) for m in range(36)]
     series = spark.createDataFrame([(d, 1000 + 10 * i) for i, d in enumerate(months)], "period_date date, v long")
