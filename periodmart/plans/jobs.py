@@ -364,7 +364,7 @@ def admissions_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -
 # Streaming ---------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-
+    """(table, checkpoint) of one stream over ``data_dir``, in the shared checkpoint folder."""
     digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
     return stream_paths(join_path(ensure_checkpoint_dir(spark), "streams", digest), name)
 
