@@ -103,3 +103,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev", roo
             rows.append((name, "table", None, "skipped"))
     schema = "item string, kind string, rows bigint, status string"
     return spark.createDataFrame(rows, schema)
+
+
+def read_marts(spark: SparkSession, target: str = "dev", root: str | None = None) -> dict[str, DataFrame]:
+    """The dimension and both facts as last built by ``build_warehouse``.
+
+    Dashboards and flows built on these read three tables instead of rebuilding
+    staging from raw lines, the way dashboard queries read published marts.
+    """
+    return {name: spark.read.parquet(table_path(spark, target, name, root)) for name in MARTS}

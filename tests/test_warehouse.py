@@ -60,6 +60,13 @@ def test_build_writes_marts_when_checks_pass(spark, scratch_dir):
         written = spark.read.parquet(os.path.join(scratch_dir, "wh", "prod", mart))
         assert report[mart]["status"] == "built" and report[mart]["rows"] == written.count() == df.count()
     assert report["fact_ae_attendances"]["rows"] == 6 * report["fact_ae_admissions"]["rows"]
+    from periodmart.plans import dashboard, flows, marts
+    built = warehouse.read_marts(spark, "prod", os.path.join(scratch_dir, "wh"))
+    from_tables = dashboard.admissions_over_time(marts.admissions_dataset(built["fact_ae_admissions"], built["dim_org"]))
+    from_lines = dashboard.admissions_over_time(models.dataset)
+    assert bag(from_tables.collect()) == bag(from_lines.collect())
+    edges = flows.attendance_flow(built["fact_ae_attendances"], built["dim_org"])
+    assert bag(edges.collect()) == bag(models.attendance_edges.collect())
 
 
 def test_raw_load_rerun_leaves_same_table(spark, scratch_dir):
