@@ -23,15 +23,21 @@ def dim_org(stg: DataFrame) -> DataFrame:
     current_org_name: the name at the organisation's own latest month, carried
     forward after it stops reporting (smallest non-NULL at that month, else NULL).
 
-    One aggregate keyed on org_code with a scalar subquery for the latest month;
-    map-side partial aggregation keeps a hot code cheap.
+    One aggregate keyed on org_code (map-side partial aggregation keeps a hot code
+    cheap) takes each organisation's own latest month with its smallest parent and
+    name there. An organisation reported in the global latest month exactly when its
+    own latest month is that month, so the global month is the maximum over the
+    per-organisation rows, not another pass over staging.
     """
-    latest = latest_period_value(stg)
-    parent_now = F.min(F.when(F.col("period_date") == latest, F.col("parent_org")))
-    name_last = smallest_at_latest(F.unix_date("period_date"), F.col("org_name"))
-    return stg.groupBy("org_code").agg(
-        F.coalesce(parent_now, F.lit(NO_CURRENT_PARENT)).alias("current_parent_org"),
-        name_last.alias("current_org_name"))
+    order = F.unix_date("period_date")
+    per_org = stg.groupBy("org_code").agg(
+        F.max("period_date").alias("_last"),
+        smallest_at_latest(order, F.col("parent_org")).alias("_parent"),
+        smallest_at_latest(order, F.col("org_name")).alias("current_org_name"))
+    latest = per_org.select(F.max("_last")).scalar()
+    parent_now = F.when(F.col("_last") == latest, F.col("_parent"))
+    return per_org.select("org_code", F.coalesce(parent_now, F.lit(NO_CURRENT_PARENT)).alias("current_parent_org"),
+                          "current_org_name")
 
 
 def latest_org_name(stg: DataFrame) -> DataFrame:
