@@ -44,7 +44,7 @@ def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", roo
     back = spark.read.schema(raw_schema(columns)).option("mergeSchema", "true").parquet(path)
     domains = models.files.select("domain").distinct()
     table = back.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
-    for r in loaded_rows_per_domain(table).collect():
+    for r in loaded_rows_per_domain(loaded).collect():
         LOG.info("loaded %s rows into %s/%s (domain %s)", r["rows"], target, RAW_TABLE, r["domain"])
     return table
 
