@@ -4,11 +4,12 @@ import time
 
 import pytest
 
+from periodmart.session import local_session
+
+# Timestamps collected from Spark and DuckDB are compared as UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from periodmart.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table sets (required)."""

@@ -26,7 +26,8 @@ def stg_frame(spark, rows):
     return spark.createDataFrame(rows, schema).select(*STG_COLUMNS)
 
 
-# The worked example: one organisation in the latest month.
+# Made-up organisations and figures for the test. The worked example: one
+# organisation in the latest month.
 WORKED = dict(ae_attendances_type_1=100, ae_attendances_booked_type_1=10, attendances_over_4hrs_type_1=35,
               attendances_over_4hrs_booked_type_1=5, ae_attendances_type_2=20, ae_attendances_booked_type_2=2,
               attendances_over_4hrs_type_2=4, ae_attendances_other=50, ae_attendances_booked_other=5,
