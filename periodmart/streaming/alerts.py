@@ -58,8 +58,30 @@ def coverage_partials(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("file_count"), F.collect_list("file_name").alias("files"))
 
 
+def _status(count):
+    return F.when(count == 0, "missing").when(count == 1, "ok").otherwise("duplicate")
+
+
+def status_changes(partials: DataFrame, batch_id: int) -> DataFrame:
+    """Months whose status changes with batch ``batch_id``: before and after it.
+
+    Only the small partials are read, and only those of batches up to this one, so
+    a replayed batch writes the same changes.
+    """
+    upto = partials.where(F.col("batch_id") <= batch_id)
+    counts = upto.groupBy("domain", "month", "year").agg(
+        F.sum(F.when(F.col("batch_id") < batch_id, F.col("file_count")).otherwise(0)).alias("before"),
+        F.sum("file_count").alias("after"))
+    return (counts.where(_status(F.col("before")) != _status(F.col("after")))
+            .select("domain", "month", "year", _status(F.col("before")).alias("old_status"),
+                    _status(F.col("after")).alias("new_status"), F.col("after").cast("bigint").alias("file_count")))
+
+
 def start_coverage_alerts(arrivals: DataFrame, lines: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True):
+    """Keep coverage partials per batch, the domains seen, and a log of status changes."""
+    spark = arrivals.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -67,12 +89,19 @@ def start_coverage_alerts(arrivals: DataFrame, lines: DataFrame, table: str, che
                 write_batch_partition(coverage_partials(batch, lines), table, batch_id)
                 # Domains seen so far, so the calendar covers domains with no dated file.
                 write_batch_partition(batch.select("domain").distinct(), table + "_domains", batch_id)
+                changes = status_changes(spark.read.parquet(table), batch_id)
+                write_batch_partition(changes, table + "_changes", batch_id)
         finally:
             batch.unpersist()
 
     return run_batches(arrivals, handle, checkpoint, "coverage_alerts", available_now)
 
 
+def coverage_changes(spark: SparkSession, table: str) -> DataFrame:
+    """Every status change flagged so far, with the batch whose files caused it."""
+    return spark.read.parquet(table + "_changes")
+
+
 def current_coverage(spark: SparkSession, table: str, first_year: int = CALENDAR_FIRST_YEAR,
                      last_year: int = CALENDAR_LAST_YEAR) -> DataFrame:
     """The monthly coverage audit over all files arrived so far."""

@@ -78,6 +78,14 @@ def test_coverage_alerts_match_batch_audit(spark, scratch_dir):
     got = alerts.current_coverage(spark, table)
     expected = discovery.audit_monthly_coverage(held_files(spark, data_dir), file_lines(spark, data_dir))
     assert bag(got.collect()) == bag(expected.collect())
+    # The change log ends, for every month it mentions, in the month's final status.
+    changes = alerts.coverage_changes(spark, table).collect()
+    final = {(r["domain"], r["month"], r["year"]): r["status"] for r in got.collect()}
+    last = {}
+    for r in sorted(changes, key=lambda r: r["batch_id"]):
+        last[(r["domain"], r["month"], r["year"])] = r["new_status"]
+    assert last and all(final[k] == v for k, v in last.items() if k in final)
+    assert {final[k] for k in final if k not in last} <= {"missing"}
 
 
 def test_new_header_name_widens_schema(spark, scratch_dir):
