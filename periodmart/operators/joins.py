@@ -14,13 +14,18 @@ def bounded(small: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, b
     """Keep ``small`` (memory, then disk) and report whether it fits the broadcast bound.
 
     The bound is checked by counting the kept rows, one pass over data that is
-    then reused by the join. Above the bound the caller joins with a shuffle.
+    then reused by the join. Above the bound the rows are released again and the
+    caller joins with a shuffle, so a larger-than-expected side is not pinned in
+    executor memory.
     """
     limit = max_rows
     if limit is None:
         limit = int(small.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count() <= limit
+    if kept.count() <= limit:
+        return kept, True
+    kept.unpersist()
+    return small, False
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
