@@ -49,3 +49,19 @@ def test_hot_code_rows_are_not_shuffled_by_code(spark):
     assert "BroadcastHashJoin" in text
     row_side = text.split("BroadcastExchange")[0]
     assert "hashpartitioning(org_code" not in row_side.replace(" ", "")
+
+
+def test_shuffle_path_beyond_the_broadcast_bound_gives_the_same_models(spark):
+    from periodmart.operators.joins import MAX_ROWS_CONF
+    from tests.compare import bag
+
+    expected = AeModels(spark, tables("sf0.001"), persist=False)
+    want = [bag(df.collect()) for df in (expected.stg, expected.dim, expected.dataset, expected.admission_edges)]
+    spark.conf.set(MAX_ROWS_CONF, "1")
+    try:
+        m = AeModels(spark, tables("sf0.001"), persist=False)
+        assert "SortMergeJoin" in plan_text(m.stg.where(F.lit(True))) or "ShuffledHashJoin" in plan_text(m.stg)
+        got = [bag(df.collect()) for df in (m.stg, m.dim, m.dataset, m.admission_edges)]
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+    assert got == want
