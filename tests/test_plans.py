@@ -56,11 +56,13 @@ def test_shuffle_path_beyond_the_broadcast_bound_gives_the_same_models(spark):
     from tests.compare import bag
 
     expected = AeModels(spark, tables("sf0.001"), persist=False)
+    assert "strategy=broadcast" in expected.stg._jdf.queryExecution().analyzed().toString()
     want = [bag(df.collect()) for df in (expected.stg, expected.dim, expected.dataset, expected.admission_edges)]
     spark.conf.set(MAX_ROWS_CONF, "1")
     try:
         m = AeModels(spark, tables("sf0.001"), persist=False)
-        assert "SortMergeJoin" in plan_text(m.stg.where(F.lit(True))) or "ShuffledHashJoin" in plan_text(m.stg)
+        # No broadcast is forced; adaptive execution may still broadcast on its own measurement.
+        assert "strategy=broadcast" not in m.stg._jdf.queryExecution().analyzed().toString()
         got = [bag(df.collect()) for df in (m.stg, m.dim, m.dataset, m.admission_edges)]
     finally:
         spark.conf.unset(MAX_ROWS_CONF)
