@@ -3,7 +3,7 @@
 The lexicon of toxic words and word beginnings is learned from labelled documents, so it
 covers whatever languages they have. Trees then weigh its density against how near the
 hits stand to second-person words, capitals, punctuation and disguised spellings, and an
-isotonic fit turns their output into probabilities. The three fits use separate rows.
+isotonic fit on other rows turns their output into probabilities.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ LOOKALIKES = str.maketrans("013457@$!|", "oieastasil")
 EDGES = string.punctuation + "¡¿«»“”„…"
 STEMS = (4, 5)
 NEAR_WORDS = 5
-MIN_DOCUMENTS = 8
+MIN_DOCUMENTS = 4
 MIN_LOG_ODDS = 2.0
 LEXICON_TERMS = 2000
 
@@ -144,21 +144,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 24_000, s
     """Fit on the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
     At most about ``max_labels`` labels are used, a fixed pseudo-random choice by
-    ``doc_id``: half for the lexicon, three tenths for the trees, the rest for the
+    ``doc_id``. Each half gets its features from the lexicon of the other half, so that the
+    trees see hits as they will be in new texts; a fifth of the rows is kept for the
     calibration. Null labels are left out. Without any toxic or any clean document, every
     score is the share of toxic ones.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, max_labels / max(1, labels.count()))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000
     # Bounded by max_labels, so the texts need no shuffle.
-    chosen = F.broadcast(labels.where(part < share).dropDuplicates(["doc_id"]).withColumn("part", part / share))
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")
-    lexicon = learn_lexicon(known.where("part < 0.5"))
-    fitted = (with_features(known.where("part >= 0.5"), lexicon)
+    chosen = F.broadcast(labels.where(drawn).dropDuplicates(["doc_id"])
+                         .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(10))))
+    known = docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id").checkpoint()
+    halves = [known.where("part < 5"), known.where("part >= 5")]
+    fitted = (with_features(halves[0], learn_lexicon(halves[1]))
+              .unionAll(with_features(halves[1], learn_lexicon(halves[0])))
               .select("toxicity_features", F.col("toxic").cast("double").alias("toxic"), "part").checkpoint())
-    training, held = fitted.where("part < 0.8"), fitted.where("part >= 0.8")
+    lexicon = learn_lexicon(known)
+    training, held = fitted.where("part % 5 > 0"), fitted.where("part % 5 = 0")
     n, toxic = fitted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
     classes = training.select("toxic").distinct().count()
     if classes < 2 or held.isEmpty():
