@@ -30,9 +30,17 @@ class _AnchorCollector(HTMLParser):
         self.handle_starttag(tag, attrs)
 
 
+def resolve(page_url: str, href: str) -> str:
+    """The absolute URL of a link, or the link as written where it can't be read as a URL."""
+    try:
+        return urljoin(page_url, href)
+    except ValueError:
+        return href
+
+
 def page_anchors(page_url: str, html: str) -> list[tuple[int, str, str]]:
     """(pos, href, resolved url) for every anchor with an href, pos from 1."""
     parser = _AnchorCollector()
     parser.feed(html or "")
     parser.close()
-    return [(i, href, urljoin(page_url, href)) for i, href in enumerate(parser.hrefs, start=1)]
+    return [(i, href, resolve(page_url, href)) for i, href in enumerate(parser.hrefs, start=1)]

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from periodmart.functions.text import capitalize
 
-# Full English month names, January first; these are the only month spellings a
-# period token may use.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
-
 
 def period_date(period: Column, strict: bool = False) -> Column:
     """First day of the month a period token names.

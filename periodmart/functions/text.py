@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
+# An optional '-' and ASCII digits, up to the very end: '$' would allow a line end after them.
+WHOLE_NUMBER = r"\A-?[0-9]+\z"
+
 _NON_WORD = re.compile(r"[^a-z0-9]+")
 
 
@@ -30,7 +33,7 @@ def empty_to_null(c: Column) -> Column:
 
 def is_whole_number(c: Column) -> Column:
     """True when the text, trimmed of spaces, is an optional '-' then ASCII digits."""
-    return F.trim(c).rlike("^-?[0-9]+$")
+    return F.trim(c).rlike(WHOLE_NUMBER)
 
 
 def whole_number(c: Column) -> Column:
@@ -39,7 +42,7 @@ def whole_number(c: Column) -> Column:
     NULL stays distinct from 0. Values too large for a long are NULL as well.
     """
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike("^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(WHOLE_NUMBER), trimmed.try_cast("bigint"))
 
 
 def bracket_label(name: Column, code: Column) -> Column:

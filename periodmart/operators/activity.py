@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.operators.joins import join_small
 
 
 def ever_active(df: DataFrame, key: str, activity: Column, name: str) -> DataFrame:
@@ -22,11 +21,10 @@ def flag_ever_active(df: DataFrame, key: str, activity: Column, name: str) -> Da
 
     Equivalent to ``sum(activity) over (partition by key) > 0`` but never sends all
     rows of a hot key to one task: the flags (one row per key, pre-aggregated on
-    the map side) are joined back, broadcast when their counted size is within the
-    bound so the rows are not shuffled at all, or by a shuffle join with adaptive
-    skew splitting otherwise. NULL keys are matched null-safely, as a window would
+    the map side) are joined back. Spark broadcasts them where they are small, and
+    splits skewed partitions where it has to shuffle. NULL keys are matched null-safely, as a window would
     give them their own partition.
     """
     flags = ever_active(df, key, activity, name).withColumnRenamed(key, "_flag_key")
-    joined = join_small(df, flags, df[key].eqNullSafe(F.col("_flag_key")), "left")
+    joined = df.join(flags, df[key].eqNullSafe(F.col("_flag_key")), "left")
     return joined.drop("_flag_key")

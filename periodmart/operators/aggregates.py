@@ -53,14 +53,17 @@ def ranked_top(df: DataFrame, metric: str, limit: int, tiebreak: Sequence[Column
     return top.select(F.row_number().over(order).cast("int").alias(rank_col), *top.columns)
 
 
-def pivot_series(df: DataFrame, index: str, series: str, metric: str, values: Sequence[str] | None = None,
+def pivot_series(df: DataFrame, index: str, series: str, metric: str | Sequence[str],
+                 values: Sequence[str] | None = None,
                  agg: str = "avg") -> DataFrame:
     """One row per ``index`` with one column per ``series`` value, ``agg`` per cell.
 
+    With several metrics, each value has a column for each, named ``<value>_<metric>``.
     Pass ``values`` when known to skip the extra job that finds them.
     """
     grouped = df.groupBy(index).pivot(series, list(values) if values is not None else None)
-    return grouped.agg(getattr(F, agg)(metric)).orderBy(index)
+    metrics = [metric] if isinstance(metric, str) else metric
+    return grouped.agg(*[getattr(F, agg)(m).alias(m) for m in metrics]).orderBy(index)
 
 
 def filter_options(df: DataFrame, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ Held files are dated by their first data line and matched to a fiscal calendar.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodmart.functions.html_links import page_anchors
@@ -23,12 +23,11 @@ LINK_SCHEMA = "domain string, page_url string, pos int, href string, url string"
 def latest_fetches(pages: DataFrame, ok_status: int = 200) -> DataFrame:
     """The latest fetch of each url (greatest fetched_at, then page_id), kept only if successful.
 
-    One aggregate keyed on url; the page body travels inside the winning struct.
+    The aggregate picks page ids alone; page bodies are joined back to the winners.
     """
-    best = F.max(F.struct("fetched_at", "page_id", "status", "domain", "html")).alias("b")
-    latest = pages.groupBy("url").agg(best)
-    return (latest.where(F.col("b.status") == ok_status)
-            .select(F.col("b.domain").alias("domain"), "url", F.col("b.html").alias("html")))
+    best = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "status")).alias("b"))
+    latest = best.where(F.col("b.status") == ok_status).select("b.page_id")
+    return pages.join(latest, "page_id", "left_semi").select("domain", "url", "html")
 
 
 def _anchors_of_pages(batches):
@@ -82,10 +81,9 @@ def select_year_range(years: DataFrame, from_year: int | None = None, to_year: i
 
     ``all_years`` keeps ``first_year`` through the page's latest year and overrides
     the bounds; otherwise ``from_year`` defaults to the latest year and ``to_year``
-    to ``from_year``. The latest year is computed per page with an aggregate join.
+    to ``from_year``. The latest year is a window over each page's few years.
     """
-    latest = years.groupBy("page_url").agg(F.max("fiscal_year").alias("_latest"))
-    with_latest = years.join(latest, "page_url", "inner")
+    with_latest = years.withColumn("_latest", F.max("fiscal_year").over(Window.partitionBy("page_url")))
     if all_years:
         lo, hi = F.lit(first_year), F.col("_latest")
     else:

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.operators.joins import join_small
 
 
 def is_summary_row(key: Column, marker: str = "TOTAL") -> Column:
@@ -36,15 +35,14 @@ def filter_members(df: DataFrame, selections: Mapping[str, Iterable[str] | DataF
 
     A selection is a list of exact values or a DataFrame holding the selected values
     in a column of the same name; an empty or missing selection keeps every row.
-    DataFrame selections are semi-joined on the executors, broadcast only when their
-    counted size is within the bound.
+    DataFrame selections are semi-joined on the executors.
     """
     out = df
     for column, chosen in selections.items():
         if chosen is None:
             continue
         if isinstance(chosen, DataFrame):
-            out = join_small(out, chosen.select(column).distinct(), column, "left_semi")
+            out = out.join(chosen.select(column), column, "left_semi")
             continue
         values = list(chosen)
         if values:
@@ -64,10 +62,6 @@ def filter_time_range(df: DataFrame, column: str = "period_date", start: date |
 
 
 def cross_filter(df: DataFrame, selected: DataFrame, on: str | list[str]) -> DataFrame:
-    """Keep rows matching points selected in another chart (a semi join).
-
-    The selection (a top-k or a user's clicks) is broadcast once its counted size is
-    within the bound, and shuffle-joined otherwise.
-    """
+    """Keep rows matching points selected in another chart (a semi join)."""
     keys = [on] if isinstance(on, str) else on
-    return join_small(df, selected.select(*keys).distinct(), keys, "left_semi")
+    return df.join(selected.select(*keys), keys, "left_semi")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.operators.joins import join_small
 from periodmart.session import ensure_checkpoint_dir
 
 
@@ -40,7 +39,7 @@ def linear_seasonal_forecast(series: DataFrame, date_col: str, value_col: str, h
 
     by_month = obs.groupBy("m").agg(F.avg("y").alias("my_m"), F.avg("t").alias("mt_m"),
                                     F.count(F.lit(1)).alias("n_m"))
-    centred = join_small(obs, by_month, "m", "inner").select(
+    centred = obs.join(by_month, "m").select(
         "d", "y", "t", "m", (F.col("y") - F.col("my_m")).alias("yc"), (F.col("t") - F.col("mt_m")).alias("tc"))
     sums = centred.agg(F.sum(F.col("tc") * F.col("yc")).alias("sty"), F.sum(F.col("tc") * F.col("tc")).alias("stt"),
                        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("t").alias("mt"),
@@ -49,7 +48,7 @@ def linear_seasonal_forecast(series: DataFrame, date_col: str, value_col: str, h
     slope = F.coalesce(F.try_divide(coef["sty"], coef["stt"]), F.lit(0.0))
     level = F.coalesce(F.col("my_m") - slope * F.col("mt_m"), coef["my"] - slope * coef["mt"])
 
-    fitted_obs = join_small(obs, by_month, "m", "left").withColumn("fit", level + slope * F.col("t"))
+    fitted_obs = obs.join(by_month, "m", "left").withColumn("fit", level + slope * F.col("t"))
     spread = fitted_obs.agg(F.sqrt(F.try_divide(F.sum(F.pow(F.col("y") - F.col("fit"), 2)),
                                                 F.greatest(coef["n"] - coef["months"] - 1, F.lit(1)))))
     sigma = F.coalesce(spread.scalar(), F.lit(0.0))
@@ -60,7 +59,7 @@ def linear_seasonal_forecast(series: DataFrame, date_col: str, value_col: str, h
                       F.month("d").alias("m")))
     points = (obs.withColumn("is_forecast", F.lit(False))
               .unionByName(future.withColumn("is_forecast", F.lit(True))))
-    fitted = join_small(points, by_month, "m", "left").withColumn("fit", level + slope * F.col("t"))
+    fitted = points.join(by_month, "m", "left").withColumn("fit", level + slope * F.col("t"))
     lever = F.sqrt(F.lit(1.0) + F.coalesce(F.lit(1.0) / F.col("n_m"), F.lit(1.0) / coef["n"])
                    + F.coalesce(F.try_divide(F.pow(F.col("t") - F.coalesce(F.col("mt_m"), coef["mt"]), 2),
                                              coef["stt"]), F.lit(0.0)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,10 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str = "row_count") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
-def check_report(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One (check_name, failures, passed) row per check.
-
-    Each check DataFrame must hold one ``failures`` value in one row. Stays lazy:
-    nothing reaches the driver until the caller acts on the result.
-    """
-    parts = [df.select(F.lit(name).alias("check_name"), F.col("failures").cast("bigint").alias("failures"))
-             for name, df in checks.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+def check_report(checks: DataFrame) -> DataFrame:
+    """(check_name, failures) rows with whether each check passed."""
+    return checks.select("check_name", F.col("failures").cast("bigint").alias("failures"),
+                         (F.col("failures") == 0).alias("passed"))
 
 
 def violation_count(violations: DataFrame) -> DataFrame:

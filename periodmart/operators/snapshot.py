@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.operators.joins import join_small
 
 
 def latest_period(df: DataFrame, period: str = "period_date", name: str = "latest_period_date") -> DataFrame:
@@ -69,8 +68,6 @@ def attach_attributes(keys: DataFrame, lookup: DataFrame, on: str | list[str],
 def enrich_with_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str] = "org_code") -> DataFrame:
     """Inner equi-join from a fact to its dimension; the key appears once.
 
-    The dimension is one row per key: broadcast when its counted size is within
-    the bound, shuffle-joined otherwise, so history carries current attributes
-    without shuffling the fact.
+    The dimension is one row per key, so history carries current attributes.
     """
-    return join_small(fact, dim, on, "inner")
+    return fact.join(dim, on)

@@ -29,8 +29,8 @@ def check_unique(stg: DataFrame) -> DataFrame:
 
 def check_report(conformed: DataFrame, stg: DataFrame) -> DataFrame:
     """Four pass/fail rows: three not-null checks and the uniqueness check."""
-    nulls = check_not_null(conformed)
-    checks = {f"not_null_{c}": nulls.where(F.col("column_name") == c).select(F.col("null_count").alias("failures"))
-              for c in NOT_NULL_COLUMNS}
-    checks["unique_period_org_code"] = quality.violation_count(check_unique(stg))
-    return quality.check_report(checks)
+    nulls = check_not_null(conformed).select(F.concat(F.lit("not_null_"), "column_name").alias("check_name"),
+                                             F.col("null_count").alias("failures"))
+    repeated = quality.violation_count(check_unique(stg)).select(
+        F.lit("unique_period_org_code").alias("check_name"), "failures")
+    return quality.check_report(nulls.unionByName(repeated))

@@ -60,16 +60,15 @@ def admissions_over_time(dataset: DataFrame, limit: int = LINE_CHART_LIMIT, **fi
     return top_by_metric(monthly, "ae_admissions", limit, [F.col("period_date").asc()])
 
 
-def wait_percentages(dataset: DataFrame, limit: int = LINE_CHART_LIMIT, **filters) -> DataFrame:
+def wait_percentages(dataset: DataFrame, **filters) -> DataFrame:
     """Monthly percentage of admissions waiting 4-12 hours and over 12 hours (ratio of sums)."""
     rows = apply_filters(dataset, **filters)
-    monthly = time_rollup(rows, "period_date", {
+    return time_rollup(rows, "period_date", {
         "pct_admitted_in_4_12_hrs": ratio_of_sums(F.col("admissions_waited_4_12hrs"),
                                                   F.col("total_emergency_admissions")),
         "pct_admitted_after_12_hrs": ratio_of_sums(F.col("admissions_waited_12plus_hrs"),
                                                    F.col("total_emergency_admissions")),
     })
-    return top_by_metric(monthly, "pct_admitted_in_4_12_hrs", limit, [F.col("period_date").asc()])
 
 
 def top_admission_months(dataset: DataFrame, k: int = 10) -> DataFrame:
@@ -114,9 +113,13 @@ def trust_filter_options(dataset: DataFrame) -> DataFrame:
     return filter_options(dataset, "Org")
 
 
-def sankey(edges: DataFrame, limit: int, members: Mapping | None = None) -> DataFrame:
-    """Sankey links: filtered edges summed per (Source, Target), ordered and capped."""
-    return sankey_links(filter_members(edges, members or {}), limit)
+def sankey(edges: DataFrame, limit: int, members: Mapping | None = None, **filters) -> DataFrame:
+    """Sankey links: filtered edges summed per (Source, Target), ordered and capped.
+
+    Edges are those of the latest month whatever the filters; a date range or selection
+    without that month leaves none.
+    """
+    return sankey_links(apply_filters(edges, members, **filters), limit)
 
 
 def top_orgs_by_inflow(edges: DataFrame, target: str, k: int) -> DataFrame:

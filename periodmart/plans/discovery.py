@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from periodmart.operators import discovery as ops
 from periodmart.plans.ae_schema import FIRST_CSV_YEAR, INDEX_PAGE_SUFFIX, YEAR_PAGE_PATTERN
+from periodmart.session import ensure_checkpoint_dir
+from periodmart.sources.sinks import replace_table
 
 LOG = logging.getLogger("periodmart.coverage")
 
@@ -40,9 +42,11 @@ def discover_new_files(pages: DataFrame, files: DataFrame, from_year: int | None
 
     One row per (domain, url), with the smallest fiscal year whose page links it.
     Only the latest successful fetch of each page counts; names are compared, never
-    content.
+    content. Every page is parsed once: its links are written to the checkpoint folder,
+    as both year pages and file links come from them.
     """
-    all_links = links(pages)
+    ensure_checkpoint_dir(pages.sparkSession)
+    all_links = links(pages).checkpoint()
     chosen = selected_year_pages(all_links, from_year, to_year, all_years).select(
         "domain", F.col("url").alias("page_url"), "fiscal_year")
     on_chosen = file_links(all_links).join(chosen, ["domain", "page_url"], "inner")
@@ -69,13 +73,11 @@ def unreadable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return ops.file_periods(files, lines).where(F.col("month").isNull()).select("domain", "file_name")
 
 
-def warn_unreadable(files: DataFrame, lines: DataFrame, sample: int = 20) -> int:
-    """Log a warning naming unreadable files (first ``sample`` of them); never raises."""
-    bad = unreadable_files(files, lines)
-    count = bad.count()
+def warn_unreadable(files: DataFrame, lines: DataFrame, path: str) -> int:
+    """Write the list of unreadable files to the table at ``path`` and log a warning that names it."""
+    count = replace_table(unreadable_files(files, lines), path)
     if count:
-        names = [f"{r['domain']}/{r['file_name']}" for r in bad.orderBy("domain", "file_name").limit(sample).collect()]
-        LOG.warning("%d held files have no readable period in their first data line: %s", count, ", ".join(names))
+        LOG.warning("%d held files have no readable period in their first data line; see %s", count, path)
     return count
 
 

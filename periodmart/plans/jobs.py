@@ -5,6 +5,7 @@ returns the result DataFrame (lazy; the caller decides when to act).
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,14 @@ from periodmart.plans import analysis, audits, checks, dashboard, discovery, mar
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
 from periodmart.plans.model import AeModels
 from periodmart.session import ensure_checkpoint_dir, join_path
-from periodmart.sources.sinks import publish_view
-from periodmart.sources.tables import FILES, is_directory
+from periodmart.sources.sinks import publish_view, table_path
+from periodmart.sources.tables import FILES, file_lines, is_directory
 from periodmart.streaming import alerts, ingest
 from periodmart.streaming.arrivals import file_arrivals, stream_paths
 
 
 def _m(spark: SparkSession, data_dir: str) -> AeModels:
-    return AeModels.for_folder(spark, data_dir)
+    return AeModels(spark, data_dir)
 
 
 # Staging ---------------------------------------------------------------------
@@ -204,6 +205,20 @@ def admission_sankey_for_trusts(spark: SparkSession, data_dir: str, k: int = 3,
     return dashboard.sankey(chosen, dashboard.ADMISSION_SANKEY_LIMIT, {"Org": trusts})
 
 
+def attendance_sankey_range(spark: SparkSession, data_dir: str, start: str = "2026-04-01",
+                            end: str = "2027-04-01") -> DataFrame:
+    """Attendance Sankey with a half-open date range; empty if the latest month is outside it."""
+    return dashboard.sankey(_m(spark, data_dir).attendance_edges, dashboard.ATTENDANCE_SANKEY_LIMIT,
+                            start=start, end=end)
+
+
+def admission_sankey_cross_filtered(spark: SparkSession, data_dir: str, k: int = 60) -> DataFrame:
+    """Admission Sankey for months clicked on the admissions chart (its top k); empty without the latest one."""
+    m = _m(spark, data_dir)
+    return dashboard.sankey(m.admission_edges, dashboard.ADMISSION_SANKEY_LIMIT,
+                            selected=dashboard.selected_months(m.dataset, k))
+
+
 # Checks ----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +307,11 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.new_files(discovery.file_links(discovery.links(m.pages)), m.files)
 
 
-def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_new_files(spark: SparkSession, data_dir: str, from_year: int | None = None,
+                       to_year: int | None = None, all_years: bool = True) -> DataFrame:
+    """CSV files to fetch, from the pages of the chosen fiscal years."""
     m = _m(spark, data_dir)
-    return discovery.discover_new_files(m.pages, m.files)
+    return discovery.discover_new_files(m.pages, m.files, from_year, to_year, all_years)
 
 
 def file_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,11 +328,12 @@ def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.fiscal_calendar(_m(spark, data_dir).files, CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR)
 
 
-def audit_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage per fiscal month; unreadable files are reported as a warning only."""
+def audit_monthly_coverage(spark: SparkSession, data_dir: str, first_year: int = CALENDAR_FIRST_YEAR,
+                           last_year: int = CALENDAR_LAST_YEAR, target: str = "dev") -> DataFrame:
+    """Coverage per fiscal month; a warning names the table that lists all unreadable files."""
     m = _m(spark, data_dir)
-    discovery.warn_unreadable(m.files, m.lines)
-    return discovery.audit_monthly_coverage(m.files, m.lines)
+    discovery.warn_unreadable(m.files, m.lines, table_path(spark, target, "unreadable_files"))
+    return discovery.audit_monthly_coverage(m.files, m.lines, first_year, last_year)
 
 
 # Analyses ----------------------------------------------------------------------
@@ -380,7 +398,7 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest arriving files into the raw dataset exactly once; return the table so far."""
     table, checkpoint = _stream_root(spark, data_dir, "raw_ingest")
-    query = ingest.start_raw_ingest(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
+    query = ingest.start_raw_ingest(_arrivals(spark, data_dir), partial(file_lines, spark, data_dir), table, checkpoint)
     query.awaitTermination()
     return ingest.read_raw_table(spark, table)
 
@@ -388,7 +406,7 @@ def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging keys held more than once over all files arrived so far."""
     table, checkpoint = _stream_root(spark, data_dir, "duplicate_alerts")
-    query = alerts.start_duplicate_alerts(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
+    query = alerts.start_duplicate_alerts(_arrivals(spark, data_dir), partial(file_lines, spark, data_dir), table, checkpoint)
     query.awaitTermination()
     return alerts.current_duplicate_alerts(spark, table)
 
@@ -396,6 +414,6 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly coverage audit over all files arrived so far."""
     table, checkpoint = _stream_root(spark, data_dir, "coverage_alerts")
-    query = alerts.start_coverage_alerts(_arrivals(spark, data_dir), _m(spark, data_dir).lines, table, checkpoint)
+    query = alerts.start_coverage_alerts(_arrivals(spark, data_dir), partial(file_lines, spark, data_dir), table, checkpoint)
     query.awaitTermination()
     return alerts.current_coverage(spark, table)

@@ -1,70 +1,28 @@
 """The warehouse's model graph over one input folder, built lazily.
 
-``AeModels`` wires the input tables to every model once per instance. Nothing
-runs until an action; Catalyst optimises each final plan as a whole.
-
-Staging is read by every mart, check and chart, and the activity flag needs two
-passes over it (the whole-history sums, then every row). With ``persist`` the
-aligned and conformed rows, staging, the dimension and the latest-month flow edges
-are kept (memory, spilling to disk) the first time they are computed, and ``for_folder`` hands every job of a session the
-same instance for an input folder, the way dashboard queries read marts built
-once. Lost cached blocks are recomputed from lineage, so executor loss costs time,
-not results. ``release`` drops the cached data; input folders are treated as
-immutable while a session uses them.
+``AeModels`` wires the input tables to every model. Nothing runs until an action, and
+Catalyst optimises each final plan as a whole. Nothing is cached: a new instance lists
+the input folder anew, so it sees every file that has landed. To share work between
+queries, build the marts once and read them back (``warehouse.read_marts``).
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from periodmart.plans import marts, staging
 from periodmart.operators.snapshot import latest_period_value
+from periodmart.plans import marts, staging
 from periodmart.plans.flows import admission_flow, attendance_flow
-from periodmart.sources.tables import crawled_pages, file_lines, held_files, spread_small
-
-
-_REGISTRY: dict[tuple[int, str], "AeModels"] = {}
-
-# Session setting: "false" turns off keeping the shared models (read built marts instead).
-PERSIST_CONF = "periodmart.models.persist"
+from periodmart.sources.tables import crawled_pages, file_lines, held_files
 
 
 class AeModels:
-    def __init__(self, spark: SparkSession, data_dir: str, discover_columns: bool = True, persist: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, discover_columns: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.discover_columns = discover_columns
-        self.persist = persist
-        self._kept: list[DataFrame] = []
-
-    @classmethod
-    def for_folder(cls, spark: SparkSession, data_dir: str) -> "AeModels":
-        """The session's shared model graph for an input folder."""
-        key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"))
-        models = _REGISTRY.get(key)
-        if models is None or models.spark is not spark:
-            persist = spark.conf.get(PERSIST_CONF, "true").lower() != "false"
-            models = _REGISTRY[key] = cls(spark, data_dir, persist=persist)
-        return models
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop every cached model of this instance."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
-        for key, models in list(_REGISTRY.items()):
-            if models is self:
-                del _REGISTRY[key]
 
     @cached_property
     def files(self) -> DataFrame:
@@ -72,7 +30,7 @@ class AeModels:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return spread_small(file_lines(self.spark, self.data_dir))
+        return file_lines(self.spark, self.data_dir)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -84,7 +42,7 @@ class AeModels:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        return self._keep(staging.loaded_rows(self.files, self.lines, self.columns))
+        return staging.loaded_rows(self.files, self.lines, self.columns)
 
     @cached_property
     def loaded_with_file_id(self) -> DataFrame:
@@ -92,12 +50,12 @@ class AeModels:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return self._keep(staging.conform_columns(self.loaded))
+        return staging.conform_columns(self.loaded)
 
     @cached_property
     def stg_keyed(self) -> DataFrame:
-        """Staging with each row's domain, file name and line number (kept)."""
-        return self._keep(staging.stg_ae_data(self.conformed, keep_file_keys=True))
+        """Staging with each row's domain, file name and line number."""
+        return staging.stg_ae_data(self.conformed, keep_file_keys=True)
 
     @cached_property
     def stg(self) -> DataFrame:
@@ -105,7 +63,7 @@ class AeModels:
 
     @cached_property
     def dim(self) -> DataFrame:
-        return self._keep(marts.dim_org(self.stg))
+        return marts.dim_org(self.stg)
 
     @cached_property
     def admissions(self) -> DataFrame:
@@ -127,14 +85,14 @@ class AeModels:
 
     @cached_property
     def attendance_edges(self) -> DataFrame:
-        return self._keep(attendance_flow(self.attendances, self.dim, self.latest_fact_month))
+        return attendance_flow(self.attendances, self.dim, self.latest_fact_month)
 
     @cached_property
     def admission_edges(self) -> DataFrame:
-        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "corrected",
-                                         self.latest_fact_month))
+        return admission_flow(self.attendances, self.admissions, self.dim, "corrected",
+                                         self.latest_fact_month)
 
     @cached_property
     def admission_edges_published(self) -> DataFrame:
-        return self._keep(admission_flow(self.attendances, self.admissions, self.dim, "published",
-                                         self.latest_fact_month))
+        return admission_flow(self.attendances, self.admissions, self.dim, "published",
+                                         self.latest_fact_month)

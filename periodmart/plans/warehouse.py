@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from periodmart.plans import checks
+from periodmart.plans import checks, marts
 from periodmart.plans.model import AeModels
+from periodmart.session import ensure_checkpoint_dir
 from periodmart.sources.sinks import publish_view, replace_partitions, replace_table, table_path
 
 LOG = logging.getLogger("periodmart.load")
 
 RAW_TABLE = "raw"
+ROW_COUNTS = "raw_row_counts"
 MARTS = ("dim_org", "fact_ae_admissions", "fact_ae_attendances")
 
 
@@ -33,20 +35,33 @@ def raw_schema(columns: list[str]) -> T.StructType:
 def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", root: str | None = None) -> DataFrame:
     """Load every held file of each collection into that collection's raw table.
 
-    Columns are aligned by header name. The raw dataset is partitioned by domain
-    and each loaded domain's partition is replaced whole (dynamic overwrite), so a
-    rerun leaves the same table. Returns the table as read back.
+    Columns are aligned by header name. The raw dataset is partitioned by domain, and the
+    partition of every domain in the load is replaced whole, also where no row is left. Row
+    counts go to the table ``raw_row_counts``, zeros included. Returns the table as read
+    back.
     """
-    models = AeModels.for_folder(spark, data_dir)
-    columns, loaded = models.columns, models.loaded
-    path = table_path(spark, target, RAW_TABLE, root)
-    replace_partitions(loaded, path, ("domain",))
-    back = spark.read.schema(raw_schema(columns)).option("mergeSchema", "true").parquet(path)
+    models = AeModels(spark, data_dir)
+    columns = models.columns
     domains = models.files.select("domain").distinct()
-    table = back.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
-    for r in loaded_rows_per_domain(loaded).collect():
-        LOG.info("loaded %s rows into %s/%s (domain %s)", r["rows"], target, RAW_TABLE, r["domain"])
-    return table
+    table = replace_domains(models.loaded, domains, table_path(spark, target, RAW_TABLE, root))
+    counts = table_path(spark, target, ROW_COUNTS, root)
+    replace_table(loaded_rows_per_domain(table, domains), counts)
+    LOG.warning("loaded rows per domain are in %s", counts)
+    return table.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
+
+
+def replace_domains(loaded: DataFrame, domains: DataFrame, path: str) -> DataFrame:
+    """Replace the raw partitions of all ``domains`` with ``loaded``; return the raw dataset.
+
+    Each domain also gets a row without a number, which is left out when reading: it makes
+    sure that the old rows of a domain without any new ones go. Rows are gathered by domain,
+    and Spark splits large domains, so the number of files follows the data.
+    """
+    marked = loaded.unionByName(domains, allowMissingColumns=True)
+    replace_partitions(marked.hint("rebalance", "domain"), path, ("domain",))
+    columns = [c for c in loaded.columns if c not in ("domain", "file_name", "row_no")]
+    spark = loaded.sparkSession
+    return spark.read.schema(raw_schema(columns)).parquet(path).where("row_no is not null")
 
 
 def load_csv_domain(spark: SparkSession, csv_root: str, domain: str, target: str = "dev",
@@ -64,37 +79,36 @@ def load_csv_domain(spark: SparkSession, csv_root: str, domain: str, target: str
     table = read_csv_by_name(spark, join_path(csv_root, domain), pattern=pattern, known=RAW_COLUMNS)
     columns = [c for c in table.columns if c not in ("path", "folder", "file_name", "row_no")]
     loaded = table.select(F.lit(domain).alias("domain"), "file_name", "row_no", *columns)
-    path = table_path(spark, target, RAW_TABLE, root)
-    replace_partitions(loaded, path, ("domain",))
-    back = spark.read.option("mergeSchema", "true").parquet(path).where(F.col("domain") == domain)
-    rows = back.count()
-    LOG.info("loaded %s rows into %s/%s (domain %s)", rows, target, RAW_TABLE, domain)
+    domains = spark.createDataFrame([(domain,)], "domain string")
+    back = replace_domains(loaded, domains, table_path(spark, target, RAW_TABLE, root)).where(F.col("domain") == domain)
+    LOG.warning("loaded %s rows into %s/%s (domain %s)", back.count(), target, RAW_TABLE, domain)
     return back.select("domain", "file_name", "row_no", *columns)
 
 
-def loaded_rows_per_domain(raw: DataFrame) -> DataFrame:
-    """The load's report: rows per domain, total rows included."""
-    return raw.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))
+def loaded_rows_per_domain(raw: DataFrame, domains: DataFrame) -> DataFrame:
+    """The load's report: rows of each domain, total rows included; 0 where there are none."""
+    rows = raw.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))
+    return domains.join(rows, "domain", "left").fillna(0, "rows")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev", root: str | None = None) -> DataFrame:
     """Build staging, run its checks, then rebuild the marts only if all pass.
 
     Returns one row per check (kind 'check') and per model ('view' or 'table').
-    Staging comes from the session's model graph, which keeps it in memory and on
-    disk, since the checks and three marts all read it; lost blocks are recomputed
-    from lineage.
+    Staging is written once to the checkpoint folder, since the checks and all three marts
+    read it.
     """
-    models = AeModels.for_folder(spark, data_dir)
-    stg = models.stg
+    ensure_checkpoint_dir(spark)
+    models = AeModels(spark, data_dir)
+    stg = models.stg.checkpoint()
     publish_view(stg, "stg_ae_data", target)
     stg_rows = stg.count()
     report = checks.check_report(models.conformed, stg).collect()
     passed = all(r["passed"] for r in report)
     rows = [(r["check_name"], "check", int(r["failures"]), "pass" if r["passed"] else "fail") for r in report]
     rows.append(("stg_ae_data", "view", stg_rows, "built"))
-    tables = {"dim_org": models.dim, "fact_ae_admissions": models.admissions,
-              "fact_ae_attendances": models.attendances}
+    tables = {"dim_org": marts.dim_org(stg), "fact_ae_admissions": marts.fact_ae_admissions(stg),
+              "fact_ae_attendances": marts.fact_ae_attendances(stg)}
     for name, df in tables.items():
         if passed:
             written = replace_table(df, table_path(spark, target, name, root))

@@ -8,9 +8,8 @@ its header); lines join their file's layout on the file key and pick each value
 that position. The per-line work is a handful of array look-ups inside whole-stage
 code generation: no Python, no per-line header parsing.
 
-The file side is one row per file. It is broadcast when its counted size is within
-the bound, so lines are never shuffled, and joined by a shuffle on the file key
-otherwise; file keys are not skewed (a file holds a few hundred lines).
+The file side is one row per file, which Spark broadcasts where it is small. File keys
+are not skewed (a file holds a few hundred lines).
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.functions.text import empty_to_null, snake_name_col
-from periodmart.operators.joins import join_small
 
 RESERVED = ("domain", "file_name", "row_no")
 
@@ -65,7 +63,7 @@ def align_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[str], va
     included). Lines of files without a layout (no header) are dropped. Empty
     fields become NULL; nothing else is changed.
     """
-    joined = join_small(lines.select(key, *keep, values.alias("_values")), layouts, key, "inner")
+    joined = lines.select(key, *keep, values.alias("_values")).join(layouts, key)
     # Position 0 (absent) reads index -1, which ``get`` turns into NULL.
     picked = [empty_to_null(F.get("_values", F.col(f"_pos_{c}") - 1)).alias(c) for c in columns]
     carried = [c for c in layouts.columns if c != key and not c.startswith("_pos_")]

@@ -15,6 +15,7 @@ from periodmart.session import join_path
 FILES = "ae_files"
 LINES = "ae_raw_rows"
 PAGES = "pub_pages"
+LINE_PARTITIONS_CONF = "periodmart.lines.partitions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,25 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than the
-    session's parallelism (a small file with one row group reads as one task).
-
-    Large inputs already scan as many partitions and are returned unchanged, so
-    no shuffle is added where the data is big.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def held_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FILES)
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LINES)
+    """The lines, as scanned; or dealt over as many partitions as the session asks for.
+
+    A small table with a single row group is one task. Where that is too slow, set
+    ``periodmart.lines.partitions``; it costs a shuffle of all lines.
+    """
+    lines = read_table(spark, data_dir, LINES)
+    partitions = spark.conf.get(LINE_PARTITIONS_CONF, None)
+    return lines.repartition(int(partitions)) if partitions else lines
 
 
 def crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,22 @@ are written idempotently per batch, so restarts never count a file twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.operators import discovery as ops
 from periodmart.plans import staging
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
-from periodmart.streaming.arrivals import lines_of, run_batches, write_batch_partition
+from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
+
+DUPLICATES = ("period string, org_code string, row_count long, first_fetched_at timestamp, last_fetched_at timestamp, "
+              "batch_id long")
+COVERAGE = "domain string, month string, year int, file_count long, files array<string>, batch_id long"
+DOMAINS = "domain string, batch_id long"
+CHANGES = ("domain string, month string, year int, old_status string, new_status string, file_count long, "
+           "batch_id long")
 
 
 def duplicate_key_partials(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,13 +37,13 @@ def duplicate_key_partials(batch_files: DataFrame, lines: DataFrame) -> DataFram
         F.max("fetched_at").alias("last_fetched_at"))
 
 
-def start_duplicate_alerts(arrivals: DataFrame, lines: DataFrame, table: str, checkpoint: str,
+def start_duplicate_alerts(arrivals: DataFrame, lines: Callable[[], DataFrame], table: str, checkpoint: str,
                            available_now: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                write_batch_partition(duplicate_key_partials(batch, lines), table, batch_id)
+                write_batch_partition(duplicate_key_partials(batch, lines()), table, batch_id)
         finally:
             batch.unpersist()
 
@@ -43,7 +52,7 @@ def start_duplicate_alerts(arrivals: DataFrame, lines: DataFrame, table: str, ch
 
 def current_duplicate_alerts(spark: SparkSession, table: str) -> DataFrame:
     """Keys held more than once over all files arrived so far."""
-    partials = spark.read.parquet(table)
+    partials = read_batches(spark, table, DUPLICATES)
     merged = partials.groupBy("period", "org_code").agg(
         F.sum("row_count").alias("row_count"), F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("last_fetched_at").alias("last_fetched_at"))
@@ -77,7 +86,7 @@ def status_changes(partials: DataFrame, batch_id: int) -> DataFrame:
                     _status(F.col("after")).alias("new_status"), F.col("after").cast("bigint").alias("file_count")))
 
 
-def start_coverage_alerts(arrivals: DataFrame, lines: DataFrame, table: str, checkpoint: str,
+def start_coverage_alerts(arrivals: DataFrame, lines: Callable[[], DataFrame], table: str, checkpoint: str,
                           available_now: bool = True):
     """Keep coverage partials per batch, the domains seen, and a log of status changes."""
     spark = arrivals.sparkSession
@@ -86,10 +95,10 @@ def start_coverage_alerts(arrivals: DataFrame, lines: DataFrame, table: str, che
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                write_batch_partition(coverage_partials(batch, lines), table, batch_id)
+                write_batch_partition(coverage_partials(batch, lines()), table, batch_id)
                 # Domains seen so far, so the calendar covers domains with no dated file.
                 write_batch_partition(batch.select("domain").distinct(), table + "_domains", batch_id)
-                changes = status_changes(spark.read.parquet(table), batch_id)
+                changes = status_changes(read_batches(spark, table, COVERAGE), batch_id)
                 write_batch_partition(changes, table + "_changes", batch_id)
         finally:
             batch.unpersist()
@@ -99,14 +108,14 @@ def start_coverage_alerts(arrivals: DataFrame, lines: DataFrame, table: str, che
 
 def coverage_changes(spark: SparkSession, table: str) -> DataFrame:
     """Every status change flagged so far, with the batch whose files caused it."""
-    return spark.read.parquet(table + "_changes")
+    return read_batches(spark, table + "_changes", CHANGES)
 
 
 def current_coverage(spark: SparkSession, table: str, first_year: int = CALENDAR_FIRST_YEAR,
                      last_year: int = CALENDAR_LAST_YEAR) -> DataFrame:
     """The monthly coverage audit over all files arrived so far."""
-    partials = spark.read.parquet(table)
+    partials = read_batches(spark, table, COVERAGE)
     by_month = partials.groupBy("domain", "month", "year").agg(
         F.sum("file_count").alias("file_count"), F.sort_array(F.flatten(F.collect_list("files"))).alias("files"))
-    domains = spark.read.parquet(table + "_domains").select("domain").distinct()
+    domains = read_batches(spark, table + "_domains", DOMAINS).select("domain").distinct()
     return ops.coverage_report(by_month, ops.fiscal_calendar(domains, first_year, last_year))

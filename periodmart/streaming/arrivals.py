@@ -2,9 +2,8 @@
 
 Arrivals are file records (one row per held file: file_id, domain, file_name,
 header, fetched_at ...) read as a stream from a folder where they land. Each
-micro-batch looks up the arriving files' lines with the file ids pushed into the
-line scan as an IN filter (bounded by ``maxFilesPerTrigger``), so a batch reads
-only row groups that can hold its files, and writes its output into partitions
+micro-batch lists the lines table anew, so that it sees the lines of files that landed
+since the stream began, semi-joins it to its files, and writes its output into partitions
 keyed by the batch id with dynamic overwrite. The streaming checkpoint records
 which arrival files each batch took; a batch re-run after a failure overwrites its
 own partitions, so every file's output lands exactly once.
@@ -19,14 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periodmart.session import join_path
+from periodmart.sources.tables import is_directory
 
 FILES_SCHEMA = ("file_id bigint, domain string, file_name string, source_url string, fetched_at timestamp, "
                 "size_bytes bigint, header array<string>")
 
-# Largest batch whose file ids are pushed into the line scan as a literal list;
-# larger batches semi-join instead.
-MAX_PUSHED_IDS = 10_000
-
 
 def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                   pattern: str | None = None) -> DataFrame:
@@ -41,10 +37,7 @@ def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def lines_of(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the files in one micro-batch."""
-    ids = [r["file_id"] for r in batch_files.select("file_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_IDS:
-        return lines.where(F.col("file_id").isin(ids))
-    return lines.join(batch_files.select("file_id").distinct(), "file_id", "left_semi")
+    return lines.join(batch_files.select("file_id"), "file_id", "left_semi")
 
 
 def run_batches(arrivals: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -72,3 +65,10 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
 def stream_paths(root: str, name: str) -> tuple[str, str]:
     """(output table, checkpoint) folders of one stream under a root."""
     return join_path(root, name, "table"), join_path(root, name, "checkpoint")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all batches wrote to ``path`` so far, under a declared schema; empty before the first write."""
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

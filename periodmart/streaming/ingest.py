@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from periodmart.plans import staging
 from periodmart.sources.align import discover_columns
-from periodmart.streaming.arrivals import lines_of, run_batches, write_batch_partition
+from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
 
 
 def load_batch(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def load_batch(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
     return staging.loaded_rows(batch_files, lines_of(batch_files, lines), columns)
 
 
-def start_raw_ingest(arrivals: DataFrame, lines: DataFrame, table: str, checkpoint: str,
+def start_raw_ingest(arrivals: DataFrame, lines: Callable[[], DataFrame], table: str, checkpoint: str,
                      available_now: bool = True):
     """Start appending each arriving file's aligned rows to the raw dataset.
 
@@ -32,7 +33,7 @@ def start_raw_ingest(arrivals: DataFrame, lines: DataFrame, table: str, checkpoi
         try:
             if batch.isEmpty():
                 return
-            write_batch_partition(load_batch(batch, lines), table, batch_id, ("domain",))
+            write_batch_partition(load_batch(batch, lines()), table, batch_id, ("domain",))
         finally:
             batch.unpersist()
 
@@ -40,10 +41,17 @@ def start_raw_ingest(arrivals: DataFrame, lines: DataFrame, table: str, checkpoi
 
 
 def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
-    """The streamed raw dataset with every column ever seen (schemas merged by name)."""
-    raw = spark.read.option("mergeSchema", "true").parquet(table)
-    known = [c for c in staging.RAW_COLUMNS if c in raw.columns]
-    extra = sorted(c for c in raw.columns if c not in set(known) | {"domain", "file_name", "row_no", "batch_id"})
-    missing = [F.lit(None).cast("string").alias(c) for c in staging.RAW_COLUMNS if c not in raw.columns]
-    out = raw.select("domain", "file_name", "row_no", *known, *missing, *extra)
-    return out.select("domain", "file_name", "row_no", *staging.RAW_COLUMNS, *extra)
+    """The streamed raw dataset with every column ever seen (schemas merged by name).
+
+    Before any row has been written it is empty and has the known columns.
+    """
+    keys = "file_name string, row_no int, batch_id long, domain string"
+    known_schema = ", ".join([keys, *(f"`{c}` string" for c in staging.RAW_COLUMNS)])
+    raw = read_batches(spark, table, known_schema)
+    if not raw.isEmpty():
+        # Names alone are taken from the files: a domain such as 007 must stay text.
+        merged = spark.read.option("mergeSchema", "true").parquet(table).columns
+        extra = sorted(set(merged) - set(raw.columns))
+        raw = read_batches(spark, table, ", ".join([known_schema, *(f"`{c}` string" for c in extra)]))
+    extra = [c for c in raw.columns if c not in {*staging.RAW_COLUMNS, "domain", "file_name", "row_no", "batch_id"}]
+    return raw.select("domain", "file_name", "row_no", *staging.RAW_COLUMNS, *extra)

@@ -10,7 +10,6 @@ from periodmart.operators.aggregates import pivot_series, ratio_of_sums, time_ro
 from periodmart.operators.edges import Edge, residual, sum_edges, union_edges
 from periodmart.operators.filters import cross_filter, filter_members, filter_time_range
 from periodmart.operators.forecast import linear_seasonal_forecast
-from periodmart.operators.joins import join_small
 from periodmart.operators.snapshot import attach_attributes, latest_snapshot, latest_value
 from periodmart.sources.sinks import materialize
 
@@ -87,7 +86,7 @@ def test_forecast_beats_the_mean_on_a_held_out_year(spark):
     from periodmart.plans.model import AeModels
     from tests.conftest import tables
 
-    monthly = dashboard.monthly_admissions(AeModels(spark, tables("sf0.1"), persist=False).dataset)
+    monthly = dashboard.monthly_admissions(AeModels(spark, tables("sf0.1")).dataset)
     rows = sorted((r["period_date"], r["ae_admissions"]) for r in monthly.collect())
     cut = rows[-12][0]
     train = [v for d, v in rows if d < cut]
@@ -110,15 +109,6 @@ def test_forecast_recovers_exact_trend(spark):
     assert all(r["v"] is None for r in future) and len(out) == 39
 
 
-def test_join_small_both_ways(spark):
-    big = spark.createDataFrame([("A", 1)] * 30 + [("B", 2)], "k string, x long")
-    small = spark.createDataFrame([("A", "a"), ("B", "b")], "k string, name string")
-    assert join_small(big, small, "k").count() == 31
-    plan = join_small(big, small, "k", max_rows=1)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower()
-    assert join_small(big, small, "k", max_rows=1).count() == 31
-
-
 def test_materialize_view_and_table(spark, scratch_dir):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     view = materialize(df, "things", "view")

@@ -157,7 +157,7 @@ def test_pivot_by_region_agrees_with_region_totals(spark):
     from tests.conftest import tables
     from periodmart.plans.model import AeModels
 
-    m = AeModels(spark, tables("sf0.001"), persist=False)
+    m = AeModels(spark, tables("sf0.001"))
     long = {(r["current_parent_org"], r["period_date"]): r["ae_admissions"]
             for r in dashboard.admissions_by_region_month(m.dataset).collect()}
     wide = dashboard.admissions_pivot_by_region(m.dataset)

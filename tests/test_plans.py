@@ -12,7 +12,7 @@ def plan_text(df):
 
 
 def test_invariants_at_sf001(spark):
-    m = AeModels(spark, tables("sf0.01"), persist=False)
+    m = AeModels(spark, tables("sf0.01"))
     assert m.attendances.count() == 6 * m.admissions.count()
     assert m.dim.count() == m.dim.select("org_code").distinct().count() == m.stg.select("org_code").distinct().count()
     balance = flow_balance_check(m.attendance_edges, m.admission_edges)
@@ -26,7 +26,7 @@ def test_invariants_at_sf001(spark):
 
 
 def test_models_run_without_python_and_windows(spark):
-    m = AeModels(spark, tables("sf0.001"), persist=False)
+    m = AeModels(spark, tables("sf0.001"))
     for df in (m.stg, m.dim, m.admissions, m.attendances, m.dataset, m.attendance_edges, m.admission_edges):
         text = plan_text(df)
         assert "Python" not in text and "ArrowEval" not in text
@@ -34,7 +34,7 @@ def test_models_run_without_python_and_windows(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    m = AeModels(spark, tables("sf0.001"), persist=False)
+    m = AeModels(spark, tables("sf0.001"))
     text = m.lines.where(F.col("row_no") == 1).select("file_id", "period")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(row_no), EqualTo(row_no,1)]" in text
@@ -42,28 +42,10 @@ def test_filters_reach_the_scan(spark):
 
 def test_hot_code_rows_are_not_shuffled_by_code(spark):
     # The placeholder code repeats many times per file; staging must not shuffle rows by code.
-    m = AeModels(spark, tables("sf0.001"), persist=False)
+    m = AeModels(spark, tables("sf0.001"))
     stg = m.stg
     stg.write.format("noop").mode("overwrite").save()
     text = plan_text(stg)
     assert "BroadcastHashJoin" in text
     row_side = text.split("BroadcastExchange")[0]
     assert "hashpartitioning(org_code" not in row_side.replace(" ", "")
-
-
-def test_shuffle_path_beyond_the_broadcast_bound_gives_the_same_models(spark):
-    from periodmart.operators.joins import MAX_ROWS_CONF
-    from tests.compare import bag
-
-    expected = AeModels(spark, tables("sf0.001"), persist=False)
-    assert "strategy=broadcast" in expected.stg._jdf.queryExecution().analyzed().toString()
-    want = [bag(df.collect()) for df in (expected.stg, expected.dim, expected.dataset, expected.admission_edges)]
-    spark.conf.set(MAX_ROWS_CONF, "1")
-    try:
-        m = AeModels(spark, tables("sf0.001"), persist=False)
-        # No broadcast is forced; adaptive execution may still broadcast on its own measurement.
-        assert "strategy=broadcast" not in m.stg._jdf.queryExecution().analyzed().toString()
-        got = [bag(df.collect()) for df in (m.stg, m.dim, m.dataset, m.admission_edges)]
-    finally:
-        spark.conf.unset(MAX_ROWS_CONF)
-    assert got == want

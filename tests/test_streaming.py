@@ -1,6 +1,7 @@
 """Streaming ingest and alerts: exactly-once across stops, restarts and a replayed batch."""
 
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def drop_last_commit(checkpoint):
 def run_in_stages(spark, data_dir, scratch, start):
     landing = os.path.join(scratch, "landing")
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
-    lines = file_lines(spark, data_dir)
+    lines = partial(file_lines, spark, data_dir)
 
     def arrivals():
         return file_arrivals(spark, landing + "/*", max_files_per_trigger=1)
@@ -57,7 +58,7 @@ def test_ingest_exactly_once(spark, scratch_dir):
     data_dir = tables("sf0.001")
     table = run_in_stages(spark, data_dir, scratch_dir, ingest.start_raw_ingest)
     streamed = ingest.read_raw_table(spark, table)
-    batch = AeModels(spark, data_dir, persist=False).loaded
+    batch = AeModels(spark, data_dir).loaded
     assert streamed.columns[:len(batch.columns)] == batch.columns
     assert bag(streamed.select(*batch.columns).collect()) == bag(batch.collect())
 
@@ -66,7 +67,7 @@ def test_duplicate_alerts_match_uniqueness_check(spark, scratch_dir):
     data_dir = tables("sf0.001")
     table = run_in_stages(spark, data_dir, scratch_dir, alerts.start_duplicate_alerts)
     got = alerts.current_duplicate_alerts(spark, table)
-    models = AeModels(spark, data_dir, persist=False)
+    models = AeModels(spark, data_dir)
     expected = checks.check_unique(models.stg)
     assert bag(got.select("period", "org_code", "row_count").collect()) == bag(expected.collect())
     assert got.where(F.col("first_fetched_at") > F.col("last_fetched_at")).count() == 0

@@ -15,7 +15,7 @@ from tests.conftest import tables
 def clean_copy(spark, scratch):
     """sf0.001 tables without repeated staging keys, so every check passes."""
     src = tables("sf0.001")
-    models = AeModels(spark, src, persist=False)
+    models = AeModels(spark, src)
     dup_files = (models.stg_keyed.groupBy("period", "org_code").agg(F.count(F.lit(1)).alias("n"),
                                                                      F.collect_set("file_name").alias("fs"))
                  .where("n > 1").select(F.explode("fs").alias("file_name")).distinct())
@@ -54,7 +54,7 @@ def test_build_writes_marts_when_checks_pass(spark, scratch_dir):
     finally:
         spark.conf.unset(WAREHOUSE_CONF)
     assert all(report[c]["status"] == "pass" for c in report if report[c]["kind"] == "check"), report
-    models = AeModels(spark, data, persist=False)
+    models = AeModels(spark, data)
     for mart, df in (("dim_org", models.dim), ("fact_ae_admissions", models.admissions),
                      ("fact_ae_attendances", models.attendances)):
         written = spark.read.parquet(os.path.join(scratch_dir, "wh", "prod", mart))
@@ -74,4 +74,4 @@ def test_raw_load_rerun_leaves_same_table(spark, scratch_dir):
     first = bag(warehouse.load_raw_domain(spark, tables("sf0.001"), root=root).collect())
     second = warehouse.load_raw_domain(spark, tables("sf0.001"), root=root)
     assert bag(second.collect()) == first
-    assert second.count() == AeModels(spark, tables("sf0.001"), persist=False).loaded.count()
+    assert second.count() == AeModels(spark, tables("sf0.001")).loaded.count()
