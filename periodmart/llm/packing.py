@@ -10,7 +10,10 @@ rows as they stream by, and holds only its open sequences.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from pyspark import TaskContext
@@ -19,15 +22,17 @@ from pyspark.sql import DataFrame
 from periodmart.llm.batches import map_batches, stream_batches
 
 ID_BYTES = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+GROUP_WORDS = 500
 ROWS_PER_PACKER = 50_000
 NEVER = np.iinfo(np.int64).max // 4
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join text across a space.
+    """Token ids of texts, for tokenizers that split at spaces and between letters and punctuation.
 
     The ids of each space-separated word are kept, so that a common word is encoded once.
+    Words of letters are encoded many at a time; ``</w>`` in the vocabulary shows their ends.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,19 +40,55 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.last[number] = token.endswith("</w>")
         self.words: dict[str, bytes] = {"": b""}
 
+    def learn(self, texts: list[str]) -> None:
+        """Keep the ids of each text."""
+        for text, found in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self.words[text] = np.array(found.ids, "<u4").tobytes()
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Keep the ids of words that have letters only."""
+        groups = [words[i:i + GROUP_WORDS] for i in range(0, len(words), GROUP_WORDS)]
+        joined = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, joined, strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * ID_BYTES).tolist()
+            if len(ends) != len(group):  # a letter whose lower case isn't one letter
+                self.learn(group)
+                continue
+            raw = ids.tobytes()
+            for word, start, end in zip(group, [0, *ends[:-1]], ends, strict=True):
+                self.words[word] = raw[start:end]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words = {"": b""}
-        new = list({word for words in split for word in words} - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        letters, marks, others = {}, set(), []
+        for word in set(filterfalse(self.words.__contains__, chain.from_iterable(split))):
+            stem = word.rstrip(string.punctuation)
+            if stem.lower().isalpha():
+                letters[word] = stem.lower() if stem.isascii() else stem, word[len(stem):]
+                marks.add(word[len(stem):])
+            else:
+                others.append(word)
+        self.learn_letters([stem for stem in {stem for stem, _ in letters.values()} if stem not in self.words])
+        self.learn([*others, *(mark for mark in marks if mark not in self.words)])
+        self.words |= {word: self.words[stem] + self.words[mark] for word, (stem, mark) in letters.items()}
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document as pieces of at most ``length`` tokens, ``end_id`` closing the document.
@@ -59,10 +100,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     """
     kind = docs.schema[id_column].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
-    loaded: dict[str, WordTokenizer] = {}
 
     def pieces(batch: dict[str, list]) -> dict[str, list]:
-        encoder = loaded.get(tokenizer) or loaded.setdefault(tokenizer, WordTokenizer(tokenizer))
+        encoder = word_tokenizer(tokenizer)
         out: dict[str, list] = {"id": [], "piece": [], "start": [], "length": [], "ids": []}
         for key, ids in zip(batch["id"], encoder.encode([t or "" for t in batch["text"]]), strict=True):
             ids += end
