@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from periodmart.llm.batches import map_batches, stream_batches
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 GROUP_WORDS = 500
 ROWS_PER_PACKER = 50_000
 NEVER = np.iinfo(np.int64).max // 4

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -32,20 +33,17 @@ NEAR_WORDS = 5
 MIN_DOCUMENTS = 4
 MIN_LOG_ODDS = 2.0
 LEXICON_TERMS = 2000
+CACHED_WORDS = 500_000
+DISGUISED = 1000.0
 
 
-def plain_words(text: str) -> tuple[list[str], int]:
-    """Lower-case words without punctuation around them, and how many were disguised (``id1ot``)."""
-    words, disguised = [], 0
-    for word in text.lower().split():
-        word = word.strip(EDGES)
-        if word and not word.isalpha() and not word.isdigit():
-            spelled = "".join(c for c in word.translate(LOOKALIKES) if c.isalpha())
-            disguised += spelled != word
-            word = spelled
-        if word:
-            words.append(word)
-    return words, disguised
+def plain_word(word: str) -> tuple[str, bool]:
+    """A word in lower case without punctuation around it, and whether it was disguised (``id1ot``)."""
+    word = word.lower().strip(EDGES)
+    if not word or word.isalpha() or word.isdigit():
+        return word, False
+    spelled = "".join(c for c in word.translate(LOOKALIKES) if c.isalpha())
+    return spelled, spelled != word
 
 
 def lexicon_terms(word: str) -> tuple[str, ...]:
@@ -53,22 +51,52 @@ def lexicon_terms(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}-" for n in STEMS if len(word) > n))
 
 
-def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+def capitals(text: str) -> int:
+    """Letters that have a lower case of the same length in UTF-8 and aren't in it."""
+    raw, lower = text.encode(), text.lower().encode()
+    if len(raw) != len(lower):
+        return sum(map(str.isupper, text))
+    return int(np.count_nonzero(np.frombuffer(raw, np.uint8) != np.frombuffer(lower, np.uint8)))
+
+
+class WordWeights(dict):
+    """Lexicon weights of words as they stand between spaces, kept once worked out.
+
+    Disguised words have ``DISGUISED`` added, and -1 stands for punctuation alone.
+    """
+
+    def __init__(self, lexicon: dict[str, float]) -> None:
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> float:
+        plain, disguised = plain_word(word)
+        weight = max(map(self.lexicon.get, lexicon_terms(plain), (0.0,) * 3)) + DISGUISED * disguised if plain else -1.0
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = weight
+        return weight
+
+
+def text_features(text: str | None, weights: WordWeights) -> list[float]:
     """Numbers that the trees see; all zero for an empty text."""
     if not text:
         return [0.0] * 9
-    words, disguised = plain_words(text)
-    weights = {w: max(map(lexicon.get, lexicon_terms(w), (0.0,) * 3)) for w in set(words)}
-    hits = [i for i, w in enumerate(words) if weights[w]]
-    near = sum(any(w in SECOND_PERSON for w in words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1]) for i in hits)
-    n = max(1, len(words))
+    words = text.split()
+    found = np.fromiter(map(weights.__getitem__, words), np.float64, len(words))
+    disguised = int(np.count_nonzero(found >= DISGUISED))
+    weight = np.maximum(np.where(found >= DISGUISED, found - DISGUISED, found), 0.0)
+    hits = np.flatnonzero(weight)
+    near = sum(any(plain_word(w)[0] in SECOND_PERSON for w in words[max(0, i - NEAR_WORDS):i + NEAR_WORDS + 1])
+               for i in hits.tolist())
+    n = max(1, int(np.count_nonzero(found >= 0)))
     return [
         len(hits) / n,
         math.log1p(len(hits)),
-        sum(weights[words[i]] for i in hits) / n,
-        max((weights[words[i]] for i in hits), default=0.0),
+        float(weight.sum()) / n,
+        float(weight.max(initial=0.0)),
         near / n,
-        sum(map(str.isupper, text)) / len(text),
+        capitals(text) / len(text),
         (text.count("!") + text.count("?")) / len(text),
         disguised / n,
         math.log1p(n),
@@ -85,7 +113,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         found: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                words = set(plain_words(text or "")[0])
+                words = {plain_word(w)[0] for w in set((text or "").split())} - {""}
                 found[toxic == 1].update({term for w in words for term in lexicon_terms(w)})
         terms = list(found[0].keys() | found[1].keys())
         yield {"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]}
@@ -125,8 +153,10 @@ class ToxicityModel:
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], text_column: str = "text") -> DataFrame:
     """``docs`` with ``toxicity_features``, a vector."""
+    weights = WordWeights(lexicon)
+
     def features(batch: dict[str, list]) -> dict[str, list]:
-        return batch | {"toxicity_features": [text_features(t, lexicon) for t in batch[text_column]]}
+        return batch | {"toxicity_features": [text_features(t, weights) for t in batch[text_column]]}
 
     docs = docs.drop("toxicity_features")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
