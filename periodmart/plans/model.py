@@ -1,9 +1,9 @@
 """The warehouse's model graph over one input folder, built lazily.
 
-``AeModels`` wires the input tables to every model. Nothing runs until an action, and
-Catalyst optimises each final plan as a whole. Nothing is cached: a new instance lists
-the input folder anew, so it sees every file that has landed. To share work between
-queries, build the marts once and read them back (``warehouse.read_marts``).
+``AeModels`` wires the input tables to every model, and Catalyst optimises each final plan
+as a whole. Staging is written once for each state of the input files and read back by
+every model built on it; the rest runs with an action. Nothing is held in memory. A new
+instance lists the input folder anew, so it sees every file that has landed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from periodmart.operators.snapshot import latest_period_value
 from periodmart.plans import marts, staging
 from periodmart.plans.flows import admission_flow, attendance_flow
-from periodmart.sources.tables import crawled_pages, file_lines, held_files
+from periodmart.sources.snapshots import written_once
+from periodmart.sources.tables import FILES, LINES, crawled_pages, file_lines, held_files, input_path
 
 
 class AeModels:
@@ -55,7 +56,12 @@ class AeModels:
     @cached_property
     def stg_keyed(self) -> DataFrame:
         """Staging with each row's domain, file name and line number."""
-        return staging.stg_ae_data(self.conformed, keep_file_keys=True)
+        def build() -> DataFrame:
+            fresh = AeModels(self.spark, self.data_dir, self.discover_columns)
+            return staging.stg_ae_data(fresh.conformed, keep_file_keys=True)
+
+        inputs = [input_path(self.data_dir, name) for name in (FILES, LINES)]
+        return written_once(self.spark, "stg_ae_data", inputs, build)
 
     @cached_property
     def stg(self) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from periodmart.plans import checks, marts
 from periodmart.plans.model import AeModels
-from periodmart.session import ensure_checkpoint_dir
 from periodmart.sources.sinks import publish_view, replace_partitions, replace_table, table_path
 
 LOG = logging.getLogger("periodmart.load")
@@ -95,12 +94,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev", roo
     """Build staging, run its checks, then rebuild the marts only if all pass.
 
     Returns one row per check (kind 'check') and per model ('view' or 'table').
-    Staging is written once to the checkpoint folder, since the checks and all three marts
-    read it.
+    The checks and all three marts read the same written staging table.
     """
-    ensure_checkpoint_dir(spark)
     models = AeModels(spark, data_dir)
-    stg = models.stg.checkpoint()
+    stg = models.stg
     publish_view(stg, "stg_ae_data", target)
     stg_rows = stg.count()
     report = checks.check_report(models.conformed, stg).collect()

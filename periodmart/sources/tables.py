@@ -18,9 +18,13 @@ PAGES = "pub_pages"
 LINE_PARTITIONS_CONF = "periodmart.lines.partitions"
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(input_path(data_dir, name))
 
 
 def held_files(spark: SparkSession, data_dir: str) -> DataFrame:
