@@ -1,13 +1,14 @@
 """The warehouse's model graph over one input folder, built lazily.
 
 ``AeModels`` wires the input tables to every model, and Catalyst optimises each final plan
-as a whole. Staging is written once for each state of the input files and read back by
-every model built on it; the rest runs with an action. Nothing is held in memory. A new
+as a whole. Conformed and staged rows are written once for each state of the input files
+and read back by every model built on them; the rest runs with an action. Nothing is held in memory. A new
 instance lists the input folder anew, so it sees every file that has landed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,18 @@ class AeModels:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return staging.conform_columns(self.loaded)
+        return self._written("conformed", lambda fresh: staging.conform_columns(fresh.loaded))
 
     @cached_property
     def stg_keyed(self) -> DataFrame:
         """Staging with each row's domain, file name and line number."""
-        def build() -> DataFrame:
-            fresh = AeModels(self.spark, self.data_dir, self.discover_columns)
-            return staging.stg_ae_data(fresh.conformed, keep_file_keys=True)
+        return self._written("stg_ae_data", lambda fresh: staging.stg_ae_data(fresh.conformed, keep_file_keys=True))
 
-        inputs = [input_path(self.data_dir, name) for name in (FILES, LINES)]
-        return written_once(self.spark, "stg_ae_data", inputs, build)
+    def _written(self, name: str, build: Callable[[AeModels], DataFrame]) -> DataFrame:
+        """What ``build`` makes of new models over the folder, written once for its present files."""
+        inputs = [input_path(self.data_dir, table) for table in (FILES, LINES)]
+        return written_once(self.spark, name, inputs, lambda: build(
+            AeModels(self.spark, self.data_dir, self.discover_columns)))
 
     @cached_property
     def stg(self) -> DataFrame:

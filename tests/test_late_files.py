@@ -9,6 +9,7 @@ from periodmart.operators.discovery import extract_links
 from periodmart.plans import dashboard, discovery, warehouse
 from periodmart.plans.checks import check_unique
 from periodmart.plans.model import AeModels
+from periodmart.sources.snapshots import written_once
 from periodmart.sources.tables import file_lines, held_files
 from periodmart.streaming import alerts, ingest
 from periodmart.streaming.arrivals import FILES_SCHEMA, file_arrivals
@@ -73,6 +74,24 @@ def test_streams_follow_files_that_land_later(spark, scratch_dir, name):
     assert "domain" not in found.columns or {r.domain for r in found.select("domain").collect()} == {"007"}
 
 
+def test_derived_tables_are_written_again_only_when_files_change(spark, scratch_dir):
+    folder, builds = os.path.join(scratch_dir, "in"), []
+
+    def rows():
+        def build():
+            builds.append(1)
+            return spark.read.parquet(folder)
+
+        return written_once(spark, "copy", [folder], build).count()
+
+    spark.range(3).write.parquet(folder)
+    assert [rows(), rows(), len(builds)] == [3, 3, 1]
+    spark.range(2).write.mode("append").parquet(folder)
+    assert [rows(), rows(), len(builds)] == [5, 5, 2]
+    spark.range(4).write.mode("overwrite").parquet(folder)
+    assert [rows(), len(builds)] == [4, 3]
+
+
 def test_a_load_replaces_collections_that_lost_their_lines(spark, scratch_dir):
     before, after, root = (os.path.join(scratch_dir, n) for n in ("before", "after", "root"))
     land(spark, before, 1, "a", [("P-MAY-2020", "1"), ("P-MAY-2020", "2")])

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
+from periodmart.plans import staging
 from periodmart.plans.model import AeModels
 from tests.conftest import tables
 
@@ -27,7 +28,8 @@ def test_invariants_at_sf001(spark):
 
 def test_models_run_without_python_and_windows(spark):
     m = AeModels(spark, tables("sf0.001"))
-    for df in (m.stg, m.dim, m.admissions, m.attendances, m.dataset, m.attendance_edges, m.admission_edges):
+    building = staging.conform_columns(m.loaded), staging.stg_ae_data(m.conformed)
+    for df in (*building, m.dim, m.admissions, m.attendances, m.dataset, m.attendance_edges, m.admission_edges):
         text = plan_text(df)
         assert "Python" not in text and "ArrowEval" not in text
         assert "Window" not in text
@@ -42,8 +44,7 @@ def test_filters_reach_the_scan(spark):
 
 def test_hot_code_rows_are_not_shuffled_by_code(spark):
     # The placeholder code repeats many times per file; staging must not shuffle rows by code.
-    m = AeModels(spark, tables("sf0.001"))
-    stg = m.stg
+    stg = staging.stg_ae_data(AeModels(spark, tables("sf0.001")).conformed)
     stg.write.format("noop").mode("overwrite").save()
     text = plan_text(stg)
     assert "BroadcastHashJoin" in text
