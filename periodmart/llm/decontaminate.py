@@ -1,8 +1,9 @@
 """Finding benchmark items that leaked into training documents.
 
-Runs of four words that a document shares with a test item are seeds. The rare ones of each
-item point to passages, and a Smith-Waterman alignment of the words scores each
-passage, so that edited and paraphrased copies are found as well as exact ones.
+Runs of four words that a document shares with a test item are seeds. Every seed points to
+a passage, however many documents hold it. Passages with enough of the item's words are
+scored by a Smith-Waterman alignment, so that edited and paraphrased copies are found as
+well as exact ones.
 
 Documents are scanned once, against blocks of the benchmark whose size is bounded.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.llm.batches import map_batches
-from periodmart.session import ensure_checkpoint_dir
 
 PUNCTUATION = string.punctuation.encode()
 SEED = 4
 BLOCK_WORDS = 2_000_000
-COMMON_FACTOR = 10
+ALIGNMENTS_KEPT = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,24 +74,6 @@ class BenchmarkBlock:
         hit = self.keys[np.minimum(found, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(0, bool)
         return codes, at[hit], found[hit]
 
-    def rare_places(self, documents: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-        """``places`` without the common seeds, by the number of documents that hold each.
-
-        A seed is common if it is in far more documents than most seeds of its item. Copies
-        of an item raise all its seeds alike, so a widely leaked item keeps its seeds.
-        """
-        by_item = defaultdict(list)
-        for seed, places in self.places.items():
-            for number, at in places:
-                by_item[number].append((seed, at, documents.get(seed, 0)))
-        kept = defaultdict(list)
-        for number, seeds in by_item.items():
-            most = COMMON_FACTOR * max(1.0, float(np.median([n for _, _, n in seeds])))
-            for seed, at, n in seeds:
-                if n <= most:
-                    kept[seed].append((number, at))
-        return dict(kept)
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best Smith-Waterman score of ``item`` within ``passage`` as a share of its length, and where it ends.
@@ -112,6 +94,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
+@lru_cache(ALIGNMENTS_KEPT)
+def align_bytes(item: bytes, passage: bytes) -> tuple[float, int]:
+    """``align`` for the bytes of both; a passage that many documents hold is aligned once."""
+    return align(np.frombuffer(item, np.int32), np.frombuffer(passage, np.int32))
+
+
 def passages(starts: list[int], length: int, words: int) -> Iterator[tuple[int, int]]:
     """Stretches around places where an item may start, joined where they overlap."""
     slack = length // 2 + 2
@@ -150,7 +138,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id
     id columns and ``text`` are read.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     kind = docs.schema[id_column].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"id {kind}, item_id {item_kind}, score double, first_word long, end_word long"
@@ -164,37 +151,26 @@ def leaks_of_block(rows: DataFrame, block: BenchmarkBlock, threshold: float, sch
     """``find_leaks`` for one block."""
     shared = rows.sparkSession.sparkContext.broadcast(block)
 
-    def scan(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"id": [], "codes": [], "at": [], "seeds": []}
-        for key, text in zip(batch["id"], batch["text"], strict=True):
-            codes, at, seeds = shared.value.scan(text)
-            if len(at):
-                for name, value in zip(out, (key, codes.tobytes(), at.tolist(), seeds.tolist()), strict=True):
-                    out[name].append(value)
-        return out
-
-    # Few documents share a run of four words with a test item; the rest need no second look.
-    kind = rows.schema["id"].dataType.simpleString()
-    hits = map_batches(rows, scan, f"id {kind}, codes binary, at array<int>, seeds array<int>").checkpoint()
-    counts = hits.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
-    rare = rows.sparkSession.sparkContext.broadcast(block.rare_places({r[0]: r[1] for r in counts.collect()}))
-
     def score(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"id": [], "item_id": [], "score": [], "first_word": [], "end_word": []}
-        for key, raw, places, seeds in zip(*(batch[c] for c in ("id", "codes", "at", "seeds")), strict=True):
-            codes, starts = np.frombuffer(raw, np.int32), defaultdict(set)
-            for at, seed in zip(places, seeds, strict=True):
-                for number, offset in rare.value.get(seed, ()):
+        block, out = shared.value, {"id": [], "item_id": [], "score": [], "first_word": [], "end_word": []}
+        for key, text in zip(batch["id"], batch["text"], strict=True):
+            codes, places, seeds = block.scan(text)
+            starts = defaultdict(set)
+            for at, seed in zip(places.tolist(), seeds.tolist(), strict=True):
+                for number, offset in block.places[seed]:
                     starts[number].add(at - offset)
             for number, begins in starts.items():
-                item_id, item = shared.value.items[number]
+                item_id, item = block.items[number]
                 best = (0.0, 0, 0)
                 for begin, end in passages(list(begins), len(item), len(codes)):
-                    value, stop = align(item, codes[begin:end])
-                    best = max(best, (value, begin, begin + stop))
+                    passage = codes[begin:end]
+                    # No alignment scores more than the share of the item's words that the passage has.
+                    if np.isin(item, passage).sum() / len(item) >= threshold:
+                        value, stop = align_bytes(item.tobytes(), passage.tobytes())
+                        best = max(best, (value, begin, begin + stop))
                 if best[0] >= threshold:
                     for name, value in zip(out, (key, item_id, *best), strict=True):
                         out[name].append(value)
         return out
 
-    return map_batches(hits, score, schema)
+    return map_batches(rows, score, schema)

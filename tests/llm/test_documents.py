@@ -156,6 +156,20 @@ def test_leaks_exact_edited_and_none(spark, monkeypatch, block_words):
     assert (exact.score, exact.first_word <= 400, exact.end_word) == (1.0, True, 440)
 
 
+def test_widely_copied_parts_still_lead_to_leaks(spark):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    first, second = rng.choices(vocabulary, k=40), rng.choices(vocabulary, k=40)
+    # Thirty documents hold the same edit of the first item; sixty quote under half of the second, and one copies it.
+    edited = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(first))
+    copied = " ".join(word if i < 18 or i % 4 else "changed" for i, word in enumerate(second))
+    texts = [edited] * 30 + [" ".join(second[:18])] * 60 + [copied]
+    rows = [(i, f"{' '.join(rng.choices(vocabulary, k=50))} {text}") for i, text in enumerate(texts)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((i, 1) for i in range(30)), (90, 2)}
+
+
 def test_no_benchmark_no_leaks(spark, odd_docs):
     assert find_leaks(odd_docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
