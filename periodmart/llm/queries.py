@@ -36,7 +36,7 @@ URL_RULES = (
     ("net/fr/", "block"),
 )
 # Hosts with a label that only spam sites carry, wherever no rule fits.
-URL_GLOBS = tuple((f"*{word}*", "block") for word in (
+URL_GLOBS = tuple((f"*{word}**", "block") for word in (
     ".spam-", "-spam.", ".cheap-", "-pills.", "casino", "viagra", "payday-loan"))
 
 

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from periodmart.llm.html_text import extract_text, main_text
+from periodmart.llm.queries import URL_GLOBS
 from periodmart.llm.toxicity import fit_toxicity
 from periodmart.llm.url_filter import GlobAutomaton, host_and_path, judge_urls
 from periodmart.llm.warc import assemble_captures, read_records, write_warc
@@ -44,6 +45,14 @@ def test_the_longest_rule_wins(spark):
     assert (found[4].host, found[4].path) == ("example.com", "/en/x") and found[0].host == ""
 
 
+def test_spam_hosts_are_blocked_with_any_path():
+    # Hosts made up for the test.
+    hosts = ["www.spam-a.org", "a-spam.net", "x.cheap-b.com", "best-pills.info", "best-casino.net", "viagra1.org", "payday-loan.biz"]
+    urls = [f".{host}{path}" for host in hosts for path in ("", "/", "/slots", "/a/b/c.html")]
+    assert GlobAutomaton([glob for glob, _ in URL_GLOBS]).matches(urls).any(axis=1).all()
+    assert not GlobAutomaton([glob for glob, _ in URL_GLOBS]).matches([".news.org/casino", ".news.org/a/viagra/b"]).any()
+
+
 def test_pages_survive_the_archive(spark, scratch_dir):
     long = "<p>é WARC/1.1\r\n\r\nWARC-Type: response</p>" * 60
     rows = [(1, "http://a.org/x?y=1#z", long), (2, "http://b.org", long), (3, None, long), (4, "http://c.org/", "short"),
