@@ -1,9 +1,9 @@
 """The main text of web pages, by tag-path ratios.
 
 Text is collected by block, and totals of text, punctuation and link text by tag path from
-the root. Paths are scored by text per block and punctuation, smoothed with their
-neighbours in page order; both scores are fused, and paths far below the page's best hold
-menus, adverts and the like. Elements that never hold article text are left out first.
+the root. Paths are scored by text per block and punctuation; both scores are fused and
+smoothed with akin neighbours in page order, and paths far below the page's best hold
+menus, teasers, adverts and the like. Elements that never hold article text are left out first.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SPACE = re.compile(r"\s+")
 LEAST_SHARE = 0.1
-ARTICLE_WEIGHT = 10
 
 
 @dataclass
@@ -138,6 +137,20 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def holder(path: str) -> str:
+    """The path of the element around a block; articles hold their own text."""
+    above, _, tag = path.rpartition("/")
+    return path if tag in ARTICLE_TAGS else above
+
+
+def akin(path: str, other: str, articles: set[str]) -> bool:
+    """Whether two paths may belong to one text: both in articles, or both outside and one within the other's element."""
+    if path in articles or other in articles:
+        return path in articles and other in articles
+    return any(holder(a).rpartition("/")[2] not in ("", "html", "body") and b.startswith(holder(a) + "/")
+               for a, b in ((path, other), (other, path)))
+
+
 def content_paths(blocks: list[Block], texts: list[str]) -> set[str]:
     """Tag paths whose text per block and punctuation are like those of the page's main text."""
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -148,9 +161,12 @@ def content_paths(blocks: list[Block], texts: list[str]) -> set[str]:
     fused = []
     for path in paths:
         length, marks, n = totals[path]
-        fused.append((length / n) * (1 + marks / n) * length ** 0.5 * (ARTICLE_WEIGHT if path in articles else 1))
-    smooth = [(2 * s + sum(fused[max(0, i - 1):i] + fused[i + 1:i + 2])) / (2 + (i > 0) + (i + 1 < len(fused)))
-              for i, s in enumerate(fused)]
+        fused.append((length / n) * (1 + marks / n) * length ** 0.5)
+    smooth = []
+    for i, path in enumerate(paths):
+        # Other neighbours don't count, so that main text doesn't lift the teasers that follow it.
+        near = [fused[k] for k in (i - 1, i + 1) if 0 <= k < len(paths) and akin(path, paths[k], articles)]
+        smooth.append((2 * fused[i] + sum(near)) / (2 + len(near)))
     best = max(smooth, default=0.0)
     return {path for path, score in zip(paths, smooth, strict=True) if score >= LEAST_SHARE * best}
 
@@ -158,18 +174,22 @@ def content_paths(blocks: list[Block], texts: list[str]) -> set[str]:
 def main_text(page: str | None) -> str:
     """The page's article, one line for each block; empty if it has none.
 
-    Where the chosen paths lie in an ``article`` or ``main`` element, all of its blocks
-    belong to the text, and no others. Elsewhere a chosen path brings the blocks beside it,
-    such as short headings, and blocks that are mostly links are left out.
+    The tag paths' scores choose the text. A chosen path brings the blocks beside it, such as
+    short headings, and in an ``article`` or ``main`` element all that lies beside or below
+    them, such as lists. Elsewhere blocks that are mostly links are left out.
     """
     blocks = text_blocks(page or "")
     texts = [b.text for b in blocks]
     kept = content_paths(blocks, texts)
-    if any(b.in_article and b.path in kept for b in blocks):
-        return "\n".join(t for b, t in zip(blocks, texts, strict=True) if t and b.in_article)
-    around = {path.rpartition("/")[0] for path in kept}
-    return "\n".join(t for b, t in zip(blocks, texts, strict=True)
-                     if t and b.linked < len(t) / 2 and (b.path in kept or b.path.rpartition("/")[0] in around))
+    around = {holder(path) for path in kept}
+    within = tuple({f"{holder(b.path)}/" for b in blocks if b.in_article and b.path in kept})
+
+    def belongs(block: Block, text: str) -> bool:
+        if block.in_article:
+            return block.path in kept or f"{block.path}/".startswith(within)
+        return block.linked < len(text) / 2 and (block.path in kept or holder(block.path) in around)
+
+    return "\n".join(t for b, t in zip(blocks, texts, strict=True) if t and belongs(b, t))
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

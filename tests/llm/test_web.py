@@ -91,6 +91,17 @@ def test_main_text():
     assert [main_text(p) for p in (None, "", "plain text", "<p", "<!-- x", "<a b='c>d</a>")][:5] == ["", "", "plain text", "", ""]
 
 
+def test_a_story_beside_article_teasers():
+    story = "".join(f"<p>Part {i} of the story, with commas, and full stops. It goes on for a while, as stories do.</p>" for i in range(8))
+    teasers = "<article><h3><a href=1>Other</a></h3><p>A teaser, of one line.</p></article>" * 4
+    for cards in (teasers, f"<div>{teasers}</div>"):
+        lines = main_text(f"<html><body><div><h1>Title</h1>{story}</div>{cards}</body></html>").split("\n")
+        assert lines[0] == "Title" and len(lines) == 9 and all(line.startswith("Part") for line in lines[1:])
+    # Lists and tables far from the paragraphs belong to the article all the same.
+    page = f"<body><main><header><h1>Title</h1></header><div>{story}<h2>More</h2><h3>List</h3><ul><li>One</ul><table><tr><td>2</table></div></main>"
+    assert main_text(page).split("\n")[-4:] == ["More", "List", "One", "2"] and main_text(page).startswith("Title\nPart")
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", ARTICLE, 9), (2, None, None, 9)], "page_id long, url string, html string, n_chars int")
     rows = {r.page_id: r for r in extract_text(pages).collect()}
