@@ -116,7 +116,7 @@ def page_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = join_path(ensure_checkpoint_dir(spark), f"warc-{new_run_id()}")
     write_warc(table(spark, sf_dir, "pages"), folder)
     captures = assemble_captures(read_records(spark, folder, payloads=False))
-    refers_to = F.regexp_extract("response.refers_to", r"<urn:page:response:(-?\d+)>", 1)
+    refers_to = F.regexp_extract("response.refers_to", r"<urn:page:response:(-?\d+):\d+>", 1)
     return captures.select(
         F.col("metadata.fields")["page-id"].try_cast("long").alias("page_id"), "response.payload_bytes",
         "response.payload_digest", F.col("response.type").alias("record_type"),

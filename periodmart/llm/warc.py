@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.llm.batches import stream_batches
+from periodmart.llm.numbering import number_rows
 
 CRLF = "\r\n"
 RECORD_END = CRLF * 2
@@ -47,20 +48,24 @@ def write_warc(pages: DataFrame, path: str, fetched_at: str = "1970-01-01T00:00:
 
     Of pages with equal payloads of at least 1000 bytes, the one with the largest
     ``page_id`` is a response and the others revisit it. A null ``html`` is an empty payload
-    and a null ``url`` an empty target. ``page_id`` should be unique and not null: of rows
-    that share one, each is written, under the same record id. Other columns are ignored.
+    and a null ``url`` an empty target. Record ids hold the ``page_id`` and a number of the
+    row, so rows that share a ``page_id`` or have none are captures of their own. Other
+    columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select("page_id", F.coalesce(F.col("url"), F.lit("")).alias("url"), payload.alias("payload"),
-                        F.sha1(payload.cast("binary")).alias("digest"))
+    rows = number_rows(pages.select(
+        "page_id", F.coalesce(F.col("url"), F.lit("")).alias("url"), payload.alias("payload"),
+        F.sha1(payload.cast("binary")).alias("digest")), "number")
     # One row for each payload that occurs again; a hot payload is counted where it lies first.
     repeated = (rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+                .agg(F.max(F.struct("page_id", "number")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     page_id = F.col("page_id").cast("string")
-    urn = lambda kind, key: F.concat(F.lit(f"<urn:page:{kind}:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(">"))
-    response, target = urn("response", page_id), header("WARC-Target-URI", F.col("url"))
+    urn = lambda kind, key, number: F.concat(
+        F.lit(f"<urn:page:{kind}:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), number.cast("string"), F.lit(">"))
+    number = F.col("number")
+    response, target = urn("response", page_id, number), header("WARC-Target-URI", F.col("url"))
     date = F.lit(f"WARC-Date: {fetched_at}")
-    revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("page_id"))
+    revisit = F.col("first").isNotNull() & (F.col("first.number") != number)
     http = F.concat(F.lit(CRLF.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])),
                     F.octet_length("payload").cast("string"), F.lit(RECORD_END))
     profile = F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
@@ -68,16 +73,16 @@ def write_warc(pages: DataFrame, path: str, fetched_at: str = "1970-01-01T00:00:
         F.when(revisit, "revisit").otherwise("response"), response,
         F.concat(http, F.when(revisit, "").otherwise(F.col("payload"))), "application/http; msgtype=response",
         date, target, F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
-        F.when(revisit, profile), F.when(revisit, header("WARC-Refers-To", urn("response", F.col("first_id")))))
+        F.when(revisit, profile), F.when(revisit, header("WARC-Refers-To", urn("response", F.col("first.page_id"), F.col("first.number")))))
     host = F.regexp_extract("url", r"://([^/?#\r\n]*)", 1)
     target_path = F.regexp_replace(F.regexp_extract("url", r"://[^/?#]*([^#]*)", 1), r"[\r\n ]+", "%20")
     request = record(
-        "request", urn("request", page_id),
+        "request", urn("request", page_id, number),
         F.concat(F.lit("GET "), F.when(target_path.startswith("/"), target_path)
                  .otherwise(F.concat(F.lit("/"), target_path)), F.lit(f" HTTP/1.1{CRLF}Host: "), host, F.lit(RECORD_END)),
         "application/http; msgtype=request", date, target, header("WARC-Concurrent-To", response))
     metadata = record(
-        "metadata", urn("metadata", page_id), F.concat(F.lit("page-id: "), F.coalesce(page_id, F.lit("")), F.lit(CRLF)),
+        "metadata", urn("metadata", page_id, number), F.concat(F.lit("page-id: "), F.coalesce(page_id, F.lit("")), F.lit(CRLF)),
         "application/warc-fields", date, target, header("WARC-Concurrent-To", response))
     (rows.join(repeated, "digest", "left")
      .select(F.concat_ws(RECORD_END, request, answer, metadata).alias("value"))

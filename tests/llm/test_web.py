@@ -66,12 +66,27 @@ def test_pages_survive_the_archive(spark, scratch_dir):
         response, payload = found[key].response, (page or "").encode()
         assert (response.payload_bytes, response.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert response.type == ("revisit" if key in (1, 2) else "response")
-        assert response.refers_to == ("<urn:page:response:3>" if key in (1, 2) else None)
+        assert response.refers_to == (found[3].response.record_id if key in (1, 2) else None)
+        assert response.record_id.startswith(f"<urn:page:response:{key}:")
         assert bytes(response.payload) == (b"" if key in (1, 2) else payload)
         assert found[key].request.concurrent_to == found[key].capture_id
     assert found[5].response.uri == "bad WARC-Type: fake"
 
 
+def test_pages_with_shared_or_no_ids_survive_the_archive(spark, scratch_dir):
+    long = "<p>text</p>" * 200
+    rows = [(None, "http://a.org/", "a"), (None, "http://b.org/", "b"), (None, "http://c.org/", long), (None, "http://d.org/", long),
+            (7, "http://e.org/", "e"), (7, "http://f.org/", "f"), (7, "http://f.org/", "f"), (8, "http://g.org/", long * 2),
+            (8, "http://h.org/", long * 2)]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/archive")
+    found = assemble_captures(read_records(spark, f"{scratch_dir}/archive")).collect()
+    sizes = sorted((r.metadata.fields["page-id"], r.response.uri, r.request.uri, r.response.payload_bytes) for r in found)
+    assert sizes == sorted(("" if key is None else str(key), url, url, len(page)) for key, url, page in rows)
+    whole = {r.response.record_id: r.response.payload_digest for r in found if r.response.type == "response"}
+    revisits = [r.response for r in found if r.response.type == "revisit"]
+    assert len(revisits) == 2 and all(whole[r.refers_to] == r.payload_digest for r in revisits)
+
+
 # Pages made up for the tests.
 ARTICLE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>var x = "</p><article>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu entry</a></ul></nav><div class="cookie-notice">We use cookies.</div>
