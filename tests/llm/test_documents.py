@@ -1,5 +1,6 @@
 """Sharding, packing, licences, quality rules and benchmark leaks."""
 
+import base64
 import os
 import random
 import re
@@ -135,6 +136,20 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert tuple(found[5])[2:7] == (4, 7, 2, 1, 0)
 
 
+def test_long_texts_with_junk_passages_are_rejected(spark):
+    # Prose and junk made up for the test.
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 9))) for _ in range(2000)]
+    prose = " ".join(rng.choices(vocabulary, k=9000))[:40_000]
+    rows = [("clean", prose), ("short junk tail", f"{prose[:4096]}{'-' * 150}")]
+    for size in (10_000, 16_000):
+        for name, junk in (("word", "buy " * 4000), ("base64", base64.b64encode(rng.randbytes(12_000)).decode())):
+            for at in (0, 9000, 40_000 - size):
+                rows.append((f"{name} {size} {at}", f"{prose[:at]} {junk[:size]} {prose[at + size:]}"))
+    found = judge_quality(spark.createDataFrame(rows, "id string, text string")).where("kept").collect()
+    assert {r.id for r in found} == {"clean", "short junk tail"}
+
+
 @pytest.mark.parametrize("block_words", [10, 10_000])
 def test_leaks_exact_edited_and_none(spark, monkeypatch, block_words):
     rng = random.Random(10)
