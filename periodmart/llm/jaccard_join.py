@@ -18,7 +18,7 @@ task as spanning forests, never as all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import xxhash
@@ -187,9 +187,9 @@ def shared_groups(rows: list[dict]) -> dict[str, list]:
     keys, members = keys[order], members[order]
     new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (members[1:] != members[:-1]))) if len(keys) else []
     keys, members = keys[new], members[new]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+    cuts = [*np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))).tolist(), len(keys)] if len(keys) else []
     groups = {}
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True):
+    for start, end in pairwise(cuts):
         if end - start > 1:
             group = members[start:end]
             groups[class_of(group.view(np.uint64))] = group

@@ -52,6 +52,12 @@ def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("texts", [["only one text here of six"], ["one two three four five six", "a quite different text altogether here"]])
+def test_unrelated_documents_link_with_nothing(spark, texts):
+    found = link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 7, 8, 11, 16, 30, 75, 300, 2000])
 def test_linked_sets_share_a_signature(size):
     rng = np.random.default_rng(size)
