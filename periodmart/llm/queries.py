@@ -6,16 +6,20 @@ Each function takes a session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodmart.llm.byte_bpe import decode_ids, encode_texts
 from periodmart.llm.decontaminate import find_leaks
 from periodmart.llm.html_text import extract_text
 from periodmart.llm.jaccard_join import link_documents
 from periodmart.llm.licenses import scan_licenses
+from periodmart.llm.merkle import build_manifest, folded, proof_digest, row_digest
 from periodmart.llm.packing import pack_pieces, packers_for, tokenize_pieces
 from periodmart.llm.quality import judge_quality
+from periodmart.llm.search import search
 from periodmart.llm.sharding import shard_rows
 from periodmart.llm.toxicity import fit_toxicity
 from periodmart.llm.url_filter import judge_urls
@@ -26,6 +30,8 @@ SHARDS = 24
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+CAPITALS, SMALL = string.ascii_uppercase, string.ascii_lowercase
 TOXIC_FROM = 0.3
 HELD_OUT_REMAINDER = 2
 URL_RULES = (
@@ -60,9 +66,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def tokenizer_path() -> str:
-    """The vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
@@ -136,3 +142,33 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: three quarters of their five-word runs in common."""
     return link_documents(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id", "class_id")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as byte-level token ids and back, by their digests."""
+    ranks = tokenizer_path(RANKS_FILE)
+    encoded = encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset's root, and whether the root exposes an altered one.
+
+    In a third of the documents capitals are made small after the root is known.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    lowered = F.when(altered, row_digest(*fields[:-1], F.translate("text", CAPITALS, SMALL)))
+    leaves = table(spark, sf_dir, "documents").select(
+        "doc_id", "lang", row_digest(*fields).alias("leaf"), lowered.alias("altered"))
+    found = build_manifest(leaves, "leaf", "lang", ["doc_id"]).withColumn(
+        "folded_root", folded(F.coalesce("altered", "leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by their terms."""
+    return search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=20)
