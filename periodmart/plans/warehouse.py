@@ -1,22 +1,22 @@
 """Loading raw tables and building the warehouse.
 
-``load_raw_domain`` replaces each collection's raw table (one partition per
-domain of the raw dataset) in the chosen target. ``build_warehouse`` builds
+``load_raw_domain`` replaces each collection's raw table in the chosen target. ``build_warehouse`` builds
 staging, runs the four checks, and rebuilds the dimension and both facts in full
 only when every check passes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from periodmart.plans import checks, marts
 from periodmart.plans.model import AeModels
-from periodmart.sources.sinks import publish_view, replace_partitions, replace_table, table_path
+from periodmart.sources.sinks import publish_view, read_table, replace_table, table_path
+from periodmart.sources.versions import current_tables, read_parts, switch_tables, write_parts
 
 LOG = logging.getLogger("periodmart.load")
 
@@ -25,42 +25,42 @@ ROW_COUNTS = "raw_row_counts"
 MARTS = ("dim_org", "fact_ae_admissions", "fact_ae_attendances")
 
 
-def raw_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_no", T.IntegerType())]
-                        + [T.StructField(c, T.StringType()) for c in columns]
-                        + [T.StructField("domain", T.StringType())])
-
-
 def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", root: str | None = None) -> DataFrame:
     """Load every held file of each collection into that collection's raw table.
 
-    Columns are aligned by header name. The raw dataset is partitioned by domain, and the
-    partition of every domain in the load is replaced whole, also where no row is left. Row
-    counts go to the table ``raw_row_counts``, zeros included. Returns the table as read
-    back.
+    Columns are aligned by header name. Every collection in the load is replaced whole, also
+    where no row is left, and all of them at once. Row counts go to the table
+    ``raw_row_counts``, zeros included. Returns the rows as read back.
     """
     models = AeModels(spark, data_dir)
     columns = models.columns
-    domains = models.files.select("domain").distinct()
+    domains = [r.domain for r in models.files.select("domain").distinct().collect()]
     table = replace_domains(models.loaded, domains, table_path(spark, target, RAW_TABLE, root))
     counts = table_path(spark, target, ROW_COUNTS, root)
-    replace_table(loaded_rows_per_domain(table, domains), counts)
+    replace_table(loaded_rows_per_domain(table, spark.createDataFrame([(d,) for d in domains], "domain string")), counts)
     LOG.warning("loaded rows per domain are in %s", counts)
-    return table.join(domains, "domain", "left_semi").select("domain", "file_name", "row_no", *columns)
+    return table.select("domain", "file_name", "row_no", *columns)
 
 
-def replace_domains(loaded: DataFrame, domains: DataFrame, path: str) -> DataFrame:
-    """Replace the raw partitions of all ``domains`` with ``loaded``; return the raw dataset.
+def replace_domains(loaded: DataFrame, domains: list[str], path: str) -> DataFrame:
+    """Replace the raw tables of ``domains`` with ``loaded`` in one step; return them as read back.
 
-    Each domain also gets a row without a number, which is left out when reading: it makes
-    sure that the old rows of a domain without any new ones go. Rows are gathered by domain,
-    and Spark splits large domains, so the number of files follows the data.
+    Each collection's table lies in folders of its own and keeps the columns of its last load.
     """
-    marked = loaded.unionByName(domains, allowMissingColumns=True)
-    replace_partitions(marked.hint("rebalance", "domain"), path, ("domain",))
-    columns = [c for c in loaded.columns if c not in ("domain", "file_name", "row_no")]
     spark = loaded.sparkSession
-    return spark.read.schema(raw_schema(columns)).parquet(path).where("row_no is not null")
+    written = write_parts(loaded, path, "raw", F.sha1(F.col("domain")))
+    tables = current_tables(spark, path)
+    for domain in domains:
+        name = hashlib.sha1(domain.encode("utf-8")).hexdigest()
+        tables[domain] = written | {"parts": {p: f for p, f in written["parts"].items() if p == name}}
+    switch_tables(spark, path, tables)
+    return read_parts(spark, path, written)
+
+
+def read_raw_domain(spark: SparkSession, domain: str, target: str = "dev", root: str | None = None) -> DataFrame:
+    """One collection's raw table as last loaded."""
+    path = table_path(spark, target, RAW_TABLE, root)
+    return read_parts(spark, path, current_tables(spark, path)[domain])
 
 
 def load_csv_domain(spark: SparkSession, csv_root: str, domain: str, target: str = "dev",
@@ -78,8 +78,7 @@ def load_csv_domain(spark: SparkSession, csv_root: str, domain: str, target: str
     table = read_csv_by_name(spark, join_path(csv_root, domain), pattern=pattern, known=RAW_COLUMNS)
     columns = [c for c in table.columns if c not in ("path", "folder", "file_name", "row_no")]
     loaded = table.select(F.lit(domain).alias("domain"), "file_name", "row_no", *columns)
-    domains = spark.createDataFrame([(domain,)], "domain string")
-    back = replace_domains(loaded, domains, table_path(spark, target, RAW_TABLE, root)).where(F.col("domain") == domain)
+    back = replace_domains(loaded, [domain], table_path(spark, target, RAW_TABLE, root))
     LOG.warning("loaded %s rows into %s/%s (domain %s)", back.count(), target, RAW_TABLE, domain)
     return back.select("domain", "file_name", "row_no", *columns)
 
@@ -122,4 +121,4 @@ def read_marts(spark: SparkSession, target: str = "dev", root: str | None = None
     Dashboards and flows built on these read three tables instead of rebuilding
     staging from raw lines, the way dashboard queries read published marts.
     """
-    return {name: spark.read.parquet(table_path(spark, target, name, root)) for name in MARTS}
+    return {name: read_table(spark, table_path(spark, target, name, root)) for name in MARTS}

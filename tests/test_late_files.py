@@ -9,6 +9,7 @@ from periodmart.operators.discovery import extract_links
 from periodmart.plans import dashboard, discovery, warehouse
 from periodmart.plans.checks import check_unique
 from periodmart.plans.model import AeModels
+from periodmart.sources.sinks import read_table
 from periodmart.sources.snapshots import written_once
 from periodmart.sources.tables import file_lines, held_files
 from periodmart.streaming import alerts, ingest
@@ -100,7 +101,7 @@ def test_a_load_replaces_collections_that_lost_their_lines(spark, scratch_dir):
     land(spark, after, 2, "007", [("P-MAY-2020", "3")] * 3)
     assert warehouse.load_raw_domain(spark, before, root=root).count() == 3
     assert {r.domain for r in warehouse.load_raw_domain(spark, after, root=root).collect()} == {"007"}
-    counts = spark.read.parquet(os.path.join(root, "dev", warehouse.ROW_COUNTS)).collect()
+    counts = read_table(spark, os.path.join(root, "dev", warehouse.ROW_COUNTS)).collect()
     assert {r.domain: r.rows for r in counts} == {"a": 0, "007": 3}
 
 
@@ -110,7 +111,7 @@ def test_every_unreadable_file_is_listed(spark, scratch_dir):
     spark.createDataFrame(files, FILES_SCHEMA).write.parquet(os.path.join(folder, "ae_files.parquet"))
     spark.createDataFrame([], LINES_SCHEMA).write.parquet(os.path.join(folder, "ae_raw_rows.parquet"))
     assert discovery.warn_unreadable(held_files(spark, folder), file_lines(spark, folder), path) == 30
-    assert spark.read.parquet(path).count() == 30
+    assert read_table(spark, path).count() == 30
 
 
 def test_a_malformed_link_keeps_its_text(spark):

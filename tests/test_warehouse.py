@@ -8,6 +8,7 @@ from periodmart.functions.periods import period_date
 from periodmart.plans import warehouse
 from periodmart.plans.model import AeModels
 from periodmart.session import WAREHOUSE_CONF
+from periodmart.sources.sinks import read_table
 from tests.compare import bag
 from tests.conftest import tables
 
@@ -57,7 +58,7 @@ def test_build_writes_marts_when_checks_pass(spark, scratch_dir):
     models = AeModels(spark, data)
     for mart, df in (("dim_org", models.dim), ("fact_ae_admissions", models.admissions),
                      ("fact_ae_attendances", models.attendances)):
-        written = spark.read.parquet(os.path.join(scratch_dir, "wh", "prod", mart))
+        written = read_table(spark, os.path.join(scratch_dir, "wh", "prod", mart))
         assert report[mart]["status"] == "built" and report[mart]["rows"] == written.count() == df.count()
     assert report["fact_ae_attendances"]["rows"] == 6 * report["fact_ae_admissions"]["rows"]
     from periodmart.plans import dashboard, flows, marts
