@@ -126,3 +126,34 @@ def top_orgs_by_inflow(edges: DataFrame, target: str, k: int) -> DataFrame:
     """The k organisations (Org labels) with the greatest inflow into ``target``."""
     inflow = edges.where(F.col("Target") == target).groupBy("Org").agg(F.sum("Value").alias("inflow"))
     return top_by_metric(inflow, "inflow", k, [F.col("Org").asc()]).select("Org")
+
+
+def charts_for_selection(dataset: DataFrame, attendance_edges: DataFrame, admission_edges: DataFrame,
+                         regions: Sequence[str] = (), trusts: Sequence[str] = (), start: date | str | None = None,
+                         end: date | str | None = None, clicked: Sequence[date | str] | None = None) -> DataFrame:
+    """All four charts under one selection, one row for each value shown.
+
+    Regions, trusts and the date range filter every chart; ``clicked`` months all but the
+    admissions chart they were clicked on. By default that is its latest month; an empty
+    list clicks none. A selection without the flows' latest month leaves their charts empty.
+    """
+    chosen = {"members": {"current_parent_org": list(regions), "Org": list(trusts)}, "start": start, "end": end}
+    monthly = admissions_over_time(dataset, **chosen)
+    months = monthly.agg(F.max("period_date").alias("period_date"))
+    if clicked is not None:
+        months = dataset.sparkSession.createDataFrame([(str(m),) for m in clicked], "d string").select(
+            F.col("d").cast("date").alias("period_date"))
+    selected = months if clicked is None or len(clicked) else None
+
+    def values(chart: str, table: DataFrame) -> DataFrame:
+        names = [c for c in table.columns if c != "period_date"]
+        shown = F.array(*[F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value")) for c in names])
+        return table.select(F.lit(chart).alias("chart"), F.col("period_date").cast("string").alias("item"), F.inline(shown))
+
+    charts = values("admissions_over_time", monthly).unionAll(
+        values("wait_percentages", wait_percentages(dataset, selected=selected, **chosen)))
+    for chart, edges, limit in (("attendance_sankey", attendance_edges, ATTENDANCE_SANKEY_LIMIT),
+                                ("admission_sankey", admission_edges, ADMISSION_SANKEY_LIMIT)):
+        charts = charts.unionAll(sankey(edges, limit, selected=selected, **chosen).select(
+            F.lit(chart), F.col("Source"), F.col("Target"), F.col("sum_value").cast("double")))
+    return charts

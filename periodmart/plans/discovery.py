@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.operators import discovery as ops
+from periodmart.functions.periods import month_name
 from periodmart.plans.ae_schema import FIRST_CSV_YEAR, INDEX_PAGE_SUFFIX, YEAR_PAGE_PATTERN
 from periodmart.session import ensure_checkpoint_dir
 from periodmart.sources.sinks import replace_table
@@ -68,6 +69,39 @@ def audit_monthly_coverage(files: DataFrame, lines: DataFrame, first_year: int =
     return ops.coverage_report(by_month, calendar)
 
 
+def acquisition_run(pages: DataFrame, files: DataFrame, lines: DataFrame, from_year: int | None = None,
+                    to_year: int | None = None) -> DataFrame:
+    """Per collection and chosen fiscal year: files to fetch, and months missing or held more than once.
+
+    Years are inclusive; ``from_year`` defaults to the latest that the collection's index pages
+    name, ``to_year`` to ``from_year``. A year without pages, files or links has empty lists.
+    Files still to fetch cover no month.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    all_links = links(pages).checkpoint()
+    years = year_pages(all_links)
+    first = F.lit(from_year).cast("int") if from_year is not None else F.max("fiscal_year")
+    bounds = years.groupBy("domain").agg(first.alias("lo")).withColumn(
+        "hi", F.lit(to_year).cast("int") if to_year is not None else F.col("lo"))
+    chosen = bounds.where("lo <= hi").select("domain", F.explode(F.sequence("lo", "hi")).alias("fiscal_year"))
+
+    year_urls = years.select("domain", "fiscal_year", F.col("url").alias("page_url")).distinct()
+    fetch = (ops.new_files(file_links(all_links), files).join(year_urls, ["domain", "page_url"])
+             .groupBy("domain", "fiscal_year").agg(F.sort_array(F.collect_set("url")).alias("files_to_fetch")))
+
+    start = F.add_months(F.make_date("fiscal_year", F.lit(4), F.lit(1)), F.col("month_no"))
+    months = chosen.select("domain", "fiscal_year", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("month_no")).select(
+        "domain", "fiscal_year", "month_no", month_name(start).alias("month"), F.year(start).alias("year"))
+    covered = months.join(ops.files_by_month(ops.file_periods(files, lines)), ["domain", "month", "year"], "left")
+    count, label = F.coalesce("file_count", F.lit(0)), F.struct("month_no", F.concat_ws(" ", "month", "year").alias("label"))
+    listed = covered.groupBy("domain", "fiscal_year").agg(
+        *[F.sort_array(F.collect_list(F.when(hit, label)))["label"].alias(name)
+          for name, hit in (("missing_months", count == 0), ("duplicate_months", count > 1))])
+    return listed.join(fetch, ["domain", "fiscal_year"], "left").select(
+        "domain", "fiscal_year", F.coalesce("files_to_fetch", F.array().cast("array<string>")).alias("files_to_fetch"),
+        "missing_months", "duplicate_months")
+
+
 def unreadable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Held files whose first data line gives no month: the audit's warning list."""
     return ops.file_periods(files, lines).where(F.col("month").isNull()).select("domain", "file_name")

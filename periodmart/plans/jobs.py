@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from periodmart.operators import discovery as ops
 from periodmart.operators.activity import ever_active
+from periodmart.operators.filters import active_only
 from periodmart.operators.forecast import linear_seasonal_forecast
 from periodmart.operators.snapshot import latest_period as latest
-from periodmart.plans import analysis, audits, checks, dashboard, discovery, marts, staging, warehouse
+from periodmart.plans import analysis, audits, checks, dashboard, discovery, marts, refresh, reports, revisions, staging, warehouse
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
 from periodmart.plans.model import AeModels
-from periodmart.session import ensure_checkpoint_dir, join_path
-from periodmart.sources.sinks import publish_view, table_path
+from periodmart.session import ensure_checkpoint_dir, join_path, new_run_id
+from periodmart.sources.sinks import materialize, publish_view, replace_table, table_path
 from periodmart.sources.tables import FILES, file_lines, is_directory
+from periodmart.sources.versions import current_tables
 from periodmart.streaming import alerts, ingest
 from periodmart.streaming.arrivals import file_arrivals, stream_paths
 
@@ -379,6 +381,89 @@ def admissions_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -
                                     "ae_admissions", horizon)
 
 
+# Revisions and history -----------------------------------------------------------
+
+def resolve_revisions(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
+    """One row per organisation and month, from the file fetched last.
+
+    Replaces the target's table ``resolved_rows``, and ``conflicting_rows`` with those that the
+    newest file leaves in conflict.
+    """
+    m = _m(spark, data_dir)
+    replace_table(revisions.conflicting_rows(m.newest), table_path(spark, target, "conflicting_rows"))
+    return materialize(m.resolved, "resolved_rows", target=target)
+
+
+def org_history(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
+    """The organisation dimension over time; replaces the target's table ``org_history``."""
+    return materialize(revisions.org_history(_m(spark, data_dir).stg), "org_history", target=target)
+
+
+def compare_builds(spark: SparkSession, data_dir: str, fetched_before: str = "2026-12-01") -> DataFrame:
+    """What a build from all files changes against one from those fetched before a time (UTC)."""
+    m = _m(spark, data_dir)
+    early = m.files.where(F.col("fetched_at") < F.lit(fetched_before).cast("timestamp")).select("domain", "file_name")
+    before = staging.stg_ae_data(m.conformed.join(early, ["domain", "file_name"], "left_semi"))
+    return revisions.compare_builds(before, m.stg)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, fetched_before: str = "2026-12-01", target: str = "dev",
+                      root: str | None = None) -> DataFrame:
+    """Bring a warehouse built from earlier files up to date; return the organisations whose rows changed.
+
+    ``root`` is where it is kept between runs. By default a new one is built first, from the
+    files fetched before a time (UTC).
+    """
+    m = _m(spark, data_dir)
+    if root is None:
+        root = table_path(spark, target, f"warehouse-{new_run_id()}")
+        refresh.refresh(m.files.where(F.col("fetched_at") < F.lit(fetched_before).cast("timestamp")), m.lines, root)
+    before = current_tables(spark, root)
+    return refresh.changed_organisations(spark, root, before, refresh.refresh(m.files, m.lines, root))
+
+
+# Reports -------------------------------------------------------------------------
+
+def trust_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-hour performance per organisation in the latest month, ranked within its region."""
+    m = _m(spark, data_dir)
+    return reports.trust_league_table(analysis.four_hour_performance(m.attendances), m.dim, marts.entity_label(m.dim))
+
+
+def fiscal_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendances, performance, admissions and long waits per fiscal year and quarter."""
+    m = _m(spark, data_dir)
+    return reports.fiscal_year_report(m.resolved, active_only(m.stg).select("org_code").distinct(), m.dim)
+
+
+def performance_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organisation's part in the year's change of national four-hour performance."""
+    return reports.performance_change_drivers(_m(spark, data_dir).resolved)
+
+
+def submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask organisations about before their figures are published."""
+    m = _m(spark, data_dir)
+    return reports.submission_audit(m.stg_keyed, m.resolved)
+
+
+def dashboard_for_selection(spark: SparkSession, data_dir: str,
+                            regions: tuple[str, ...] = ("HEALTH REGION CAPITAL", "HEALTH REGION CENTRAL "),
+                            trusts: tuple[str, ...] = (), start: str | None = "2025-04-01", end: str | None = "2026-12-01",
+                            clicked: tuple[str, ...] | None = None) -> DataFrame:
+    """All four charts under one selection; by default the admissions chart's latest month is clicked."""
+    m = _m(spark, data_dir)
+    return dashboard.charts_for_selection(m.dataset, m.attendance_edges, m.admission_edges, regions, trusts, start, end, clicked)
+
+
+def acquisition_run(spark: SparkSession, data_dir: str, from_year: int | None = None, to_year: int | None = None,
+                    target: str = "dev") -> DataFrame:
+    """Files to fetch and months to look into for the chosen fiscal years; warns of unreadable files, and never fails on them."""
+    m = _m(spark, data_dir)
+    discovery.warn_unreadable(m.files, m.lines, table_path(spark, target, "unreadable_files"))
+    return discovery.acquisition_run(m.pages, m.files, m.lines, from_year, to_year)
+
+
 # Streaming ---------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from periodmart.operators.snapshot import latest_period_value
-from periodmart.plans import marts, staging
+from periodmart.plans import marts, revisions, staging
 from periodmart.plans.flows import admission_flow, attendance_flow
 from periodmart.sources.snapshots import written_once
 from periodmart.sources.tables import FILES, LINES, crawled_pages, file_lines, held_files, input_path
@@ -59,6 +59,15 @@ class AeModels:
         """Staging with each row's domain, file name and line number."""
         return self._written("stg_ae_data", lambda fresh: staging.stg_ae_data(fresh.conformed, keep_file_keys=True))
 
+    @cached_property
+    def newest(self) -> DataFrame:
+        """Of each organisation and month, the different rows of the file fetched last."""
+        return self._written("newest_rows", lambda fresh: revisions.newest_rows(fresh.stg_keyed, fresh.files))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return revisions.resolved_rows(self.newest)
+
     def _written(self, name: str, build: Callable[[AeModels], DataFrame]) -> DataFrame:
         """What ``build`` makes of new models over the folder, written once for its present files."""
         inputs = [input_path(self.data_dir, table) for table in (FILES, LINES)]

@@ -210,4 +210,25 @@ monthly AS (
            CAST(sum(admissions_waited_4_12hrs) AS BIGINT) AS ae_admissions_waiting_4_12_hrs,
            CAST(sum(admissions_waited_12plus_hrs) AS BIGINT) AS ae_admissions_waiting_over_12_hrs
     FROM dataset GROUP BY period_date
+),
+by_fetch AS (
+    SELECT s.*, count(*) OVER (PARTITION BY s.org_code, s.period_date) AS key_rows,
+           rank() OVER (PARTITION BY s.org_code, s.period_date
+                        ORDER BY f.fetched_at DESC, s.file_name DESC, s.domain DESC) AS age
+    FROM staged s JOIN ae_files f ON f.domain = s.domain AND f.file_name = s.file_name
+),
+newest AS (
+    SELECT org_code, period_date, parent_org, org_name,
+           ae_attendances_type_1, ae_attendances_type_2, ae_attendances_other,
+           ae_attendances_booked_type_1, ae_attendances_booked_type_2, ae_attendances_booked_other,
+           attendances_over_4hrs_type_1, attendances_over_4hrs_type_2, attendances_over_4hrs_other,
+           attendances_over_4hrs_booked_type_1, attendances_over_4hrs_booked_type_2, attendances_over_4hrs_booked_other,
+           patients_waited_4_12hrs_dta, patients_waited_12plus_hrs_dta, emergency_admissions_type_1,
+           emergency_admissions_type_2, emergency_admissions_other, other_emergency_admissions,
+           domain, file_name, key_rows, count(*) AS copies
+    FROM by_fetch WHERE age = 1 GROUP BY ALL
+),
+resolved AS (
+    SELECT * EXCLUDE (key_rows, copies), key_rows - copies AS superseded_rows FROM newest
+    QUALIFY count(*) OVER (PARTITION BY org_code, period_date) = 1
 )

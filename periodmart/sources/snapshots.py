@@ -10,19 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from periodmart.session import ensure_checkpoint_dir, join_path, new_run_id
+from periodmart.sources.versions import hadoop_path
 
 # By session, name and inputs: the state of the inputs, and the folder written for it.
-_written: dict[tuple, tuple[tuple, str]] = {}
-
-
-def files_state(spark: SparkSession, paths: Sequence[str]) -> tuple:
-    """Number, bytes and a hash of the files under ``paths``; their contents aren't read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-             .select("path", "modificationTime", "length"))
-    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first())
+_written: dict[tuple, tuple[int, str]] = {}
+
+
+def files_state(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the names, sizes and times of the files under ``paths``; their contents aren't read."""
+    found = []
+    for path in paths:
+        hpath, fs, _ = hadoop_path(spark, path)
+        listed = fs.listFiles(hpath, True)
+        while listed.hasNext():
+            status = listed.next()
+            found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return hash(tuple(sorted(found)))
 
 
 def written_once(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ POINTER = "_current.json"
 PART = "part"
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The path, its file system and the Java gateway."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,13 +30,13 @@ def _hadoop(spark: SparkSession, path: str):
 
 def folders_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it doesn't exist."""
-    hpath, fs, _ = _hadoop(spark, path)
+    hpath, fs, _ = hadoop_path(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
 
 
 def current_tables(spark: SparkSession, root: str) -> dict[str, dict]:
     """What each table under ``root`` consists of now: its schema, and the folder of each part."""
-    hpath, fs, jvm = _hadoop(spark, join_path(root, POINTER))
+    hpath, fs, jvm = hadoop_path(spark, join_path(root, POINTER))
     if not fs.exists(hpath):
         return {}
     stream = fs.open(hpath)
@@ -48,8 +48,8 @@ def current_tables(spark: SparkSession, root: str) -> dict[str, dict]:
 
 def switch_tables(spark: SparkSession, root: str, tables: dict[str, dict]) -> None:
     """Let ``tables`` be what readers see from now on."""
-    target, _, jvm = _hadoop(spark, join_path(root, POINTER))
-    written, fs, _ = _hadoop(spark, join_path(root, f"{POINTER}.{new_run_id()}"))
+    target, _, jvm = hadoop_path(spark, join_path(root, POINTER))
+    written, fs, _ = hadoop_path(spark, join_path(root, f"{POINTER}.{new_run_id()}"))
     stream = fs.create(written, False)
     stream.write(json.dumps(tables).encode("utf-8"))
     stream.close()
@@ -91,3 +91,10 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     used = {"/".join(folder.split("/")[:2]) for entry in tables.values() for folder in entry["parts"].values()}
     found = {join_path(name, version) for name in folders_in(spark, root) for version in folders_in(spark, join_path(root, name))}
     return sorted(found - used)
+
+
+def drop_written(spark: SparkSession, root: str, written: dict) -> None:
+    """Remove what ``write_parts`` has just written, once the caller has no more use for it."""
+    for folder in written["parts"].values():
+        path, fs, _ = hadoop_path(spark, join_path(root, folder))
+        fs.delete(path, True)
