@@ -18,7 +18,7 @@ from periodmart.operators.snapshot import latest_period as latest
 from periodmart.plans import analysis, audits, checks, dashboard, discovery, marts, refresh, reports, revisions, staging, warehouse
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
 from periodmart.plans.model import AeModels
-from periodmart.session import ensure_checkpoint_dir, join_path, new_run_id
+from periodmart.session import ensure_checkpoint_dir, join_path, new_run_id, ship_package
 from periodmart.sources.sinks import materialize, publish_view, replace_table, table_path
 from periodmart.sources.tables import FILES, file_lines, is_directory
 from periodmart.sources.versions import current_tables
@@ -441,6 +441,12 @@ def performance_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.performance_change_drivers(_m(spark, data_dir).resolved)
 
 
+def trust_peers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The organisations most like each one, with the four-hour performance of both."""
+    ship_package(spark)
+    return reports.trust_peers(_m(spark, data_dir).resolved, k)
+
+
 def submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to ask organisations about before their figures are published."""
     m = _m(spark, data_dir)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodmart.operators.neighbors import nearest_neighbors
 from periodmart.plans.ae_schema import ACTIVITY_MEASURES, ADMISSION_MEASURES, ADMISSIONS_BY_TYPE, ATTENDANCE_CELLS
 from periodmart.plans.staging import activity_total
 
@@ -148,3 +149,30 @@ def submission_audit(staged: DataFrame, resolved: DataFrame) -> DataFrame:
     outlier = levels.select(*key, F.lit("outlier").alias("problem"), F.lit("attendances").alias("measure"), "value",
                             middle.alias("expected")).where("value > 3 * expected or 3 * value < expected")
     return missing.unionByName(excess).unionByName(outlier)
+
+
+def trust_peers(resolved: DataFrame, k: int = 10) -> DataFrame:
+    """For each organisation the ``k`` most like it in size and kind of work over the last 12 months.
+
+    Size is the logarithm of attendances; the kind of work is what shares of them are type 1,
+    type 2 and booked, and how many admissions come from each. Each counts in standard deviations.
+    """
+    last = resolved.select(F.max("period_date")).scalar()
+    year = resolved.where(F.col("period_date") > F.add_months(last, -12))
+    seen = {kind: [s for t, _, s, _ in ATTENDANCE_CELLS if t == kind] for kind in ADMISSIONS_BY_TYPE}
+    booked = [s for _, state, s, _ in ATTENDANCE_CELLS if state == "booked"]
+    sums = {"attendances": ACTIVITY_MEASURES, "over_4hrs": OVER_4HRS, "type_1": seen["Type 1"], "type_2": seen["Type 2"],
+            "booked": booked, "admissions": ADMISSION_MEASURES}
+    orgs = year.groupBy("org_code").agg(*[F.sum(filled_sum(c)).alias(n) for n, c in sums.items()]).where("attendances > 0")
+    features = [F.log("attendances"), *[F.col(c) / F.col("attendances") for c in ("type_1", "type_2", "booked", "admissions")]]
+    spread = orgs.select(F.array(*[F.when(F.min(f) < F.max(f), F.stddev_pop(f)) for f in features])).scalar()
+    measured = orgs.withColumn("spread", spread).select(
+        "org_code", percentage(F.col("attendances") - F.col("over_4hrs"), F.col("attendances")).alias("pct"),
+        # A feature that is the same everywhere tells nobody apart.
+        F.array(*[F.coalesce(f / F.col("spread")[i], F.lit(0.0)) for i, f in enumerate(features)]).alias("coordinates"))
+    near = nearest_neighbors(measured, k, key="org_code")
+    own = measured.select(F.col("org_code").alias("key"), F.col("pct").alias("pct_within_4hrs"))
+    peer = measured.select(F.col("org_code").alias("neighbor"), F.col("pct").alias("peer_pct_within_4hrs"))
+    return near.join(own, "key").join(peer, "neighbor").select(
+        F.col("key").alias("org_code"), F.col("rank").cast("int").alias("peer_rank"), F.col("neighbor").alias("peer_code"),
+        "distance", "pct_within_4hrs", "peer_pct_within_4hrs")
