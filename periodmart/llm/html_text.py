@@ -22,7 +22,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
                    r"<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=(?>\s*\"[^\"]*\"|\s*'[^']*')?)*+)>", re.S)
 ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|hidden|aria-hidden)(?![\w-])"
                        r"(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
-RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "object"}
+RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th "
@@ -35,15 +35,21 @@ IMPLIED_ENDS = {
 }
 ENDS_PARAGRAPH = BLOCKS - {"body", "html", "head", "td", "th", "option"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
+# Whole names such as "sidebar", "site-header" or "share-buttons". A name that merely has such a word in it, as
+# "entry-header" or "share-price" do, tells nothing.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
+    r"(?<!\S)(?:(?:site|global|top|bottom|left|right|cookie|social|footer|header|sidebar)[_-]?)*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|widget|toolbar)(?:$|[\s_-]|\d)", re.I)
+    r"social|sponsor\w*|subscribe|widget|toolbar)"
+    r"(?:[_-]?(?:area|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|posts?|"
+    r"right|section|slot|top|unit|wrap|wrapper|\d+))*(?!\S)", re.I)
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 ARTICLE_TAGS = {"article", "main"}
 CUT_TAG = re.compile(r"<[a-zA-Z/!?]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SPACE = re.compile(r"\s+")
+SENTENCE_ENDS = tuple(".!?…。！？")
 LEAST_SHARE = 0.1
 
 
@@ -176,7 +182,7 @@ def main_text(page: str | None) -> str:
 
     The tag paths' scores choose the text. A chosen path brings the blocks beside it, such as
     short headings, and in an ``article`` or ``main`` element all that lies beside or below
-    them, such as lists. Elsewhere blocks that are mostly links are left out.
+    them, such as lists. Elsewhere blocks that are mostly links are left out, unless they are sentences.
     """
     blocks = text_blocks(page or "")
     texts = [b.text for b in blocks]
@@ -187,7 +193,7 @@ def main_text(page: str | None) -> str:
     def belongs(block: Block, text: str) -> bool:
         if block.in_article:
             return block.path in kept or f"{block.path}/".startswith(within)
-        return block.linked < len(text) / 2 and (block.path in kept or holder(block.path) in around)
+        return (block.linked < len(text) / 2 or text.endswith(SENTENCE_ENDS)) and (block.path in kept or holder(block.path) in around)
 
     return "\n".join(t for b, t in zip(blocks, texts, strict=True) if t and belongs(b, t))
 

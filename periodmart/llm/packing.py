@@ -168,7 +168,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, packers: int = 1) -> DataFrame
             yield batch | {"sequence_id": [p[0] for p in placed], "offset": [p[1] for p in placed]}
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return stream_batches(pieces.repartition(packers), pack, f"{schema}, sequence_id long, offset long")
+    # Shuffled rows arrive in any order. Sorted, a task that is run again packs them as before.
+    dealt = pieces.repartition(packers).sortWithinPartitions(*pieces.columns)
+    return stream_batches(dealt, pack, f"{schema}, sequence_id long, offset long")
 
 
 def packers_for(rows: int) -> int:

@@ -18,7 +18,7 @@ from periodmart.llm.jaccard_join import link_documents
 from periodmart.llm.licenses import scan_licenses
 from periodmart.llm.merkle import build_manifest, folded, proof_digest, row_digest
 from periodmart.llm.packing import pack_pieces, packers_for, tokenize_pieces
-from periodmart.llm.quality import judge_quality
+from periodmart.llm.quality import fit_bands, judge_quality
 from periodmart.llm.search import search
 from periodmart.llm.sharding import shard_rows
 from periodmart.llm.toxicity import fit_toxicity
@@ -135,8 +135,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repetition counts and compression verdicts of all documents."""
-    return judge_quality(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    """Repetition counts and compression verdicts of all documents, by limits learned from labelled ones."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, bands=fit_bands(docs, table(spark, sf_dir, "labels"))).drop("text")
 
 
 def document_links(spark: SparkSession, sf_dir: str) -> DataFrame:

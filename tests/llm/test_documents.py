@@ -9,11 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from periodmart.llm import decontaminate
+from periodmart.llm import decontaminate, queries
 from periodmart.llm.decontaminate import find_leaks
 from periodmart.llm.licenses import PHRASES, scan_licenses, words_of
 from periodmart.llm.packing import pack_pieces, tokenize_pieces
-from periodmart.llm.quality import judge_quality, repeated_words
+from periodmart.llm.quality import fit_bands, judge_quality, repeated_words
 from periodmart.llm.sharding import ring_segments, shard_rows
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -189,3 +189,30 @@ def test_no_benchmark_no_leaks(spark, odd_docs):
     assert find_leaks(odd_docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+
+
+def test_limits_learned_from_labels_reject_other_junk(spark):
+    """Documents and labels of the test tables: limits from three quarters of the labels, judged on the rest."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = queries.table(spark, folder, "documents"), queries.table(spark, folder, "labels")
+    bands = fit_bands(docs, labels.where(~queries.held_out()))
+    judged = judge_quality(docs.select("doc_id", "text"), bands=bands).join(labels.where(queries.held_out()), "doc_id")
+    kept = {q: [r.kept for r in judged.where(f"not base_failed and quality = {q}").collect()] for q in (0, 1)}
+    assert sum(kept[0]) < len(kept[0]) / 2 and sum(kept[1]) >= 0.98 * len(kept[1])
+
+
+def test_without_labels_the_general_limits_hold(spark):
+    from periodmart.llm.quality import RATIO_BANDS
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert fit_bands(spark.createDataFrame([(1, "a")], "doc_id long, text string"), labels) == RATIO_BANDS
+
+
+def test_packing_ignores_the_order_of_rows(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.randrange(1, 90)) for i in range(400)]
+    packed = []
+    for _ in range(2):
+        rng.shuffle(rows)
+        table = spark.createDataFrame(rows, "doc_id long, length long").coalesce(1)
+        packed.append({r.doc_id: (r.sequence_id, r.offset) for r in pack_pieces(table, 100).collect()})
+    assert packed[0] == packed[1]

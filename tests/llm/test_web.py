@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from periodmart.llm.html_text import extract_text, main_text
@@ -148,3 +149,20 @@ def test_one_class_of_labels_gives_its_share(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.toxicity for r in fit_toxicity(docs, none).score(docs).collect()} == {0.0}
     assert fit_toxicity(docs, docs.select("doc_id", F.lit(0).alias("toxic"))).score(docs).count() == 2
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><div class="entry-header"><h1>The title</h1></div><p>Body text, all of it.</p></article>', "The title"),
+    ('<article><p>Body text, all of it.</p><p class="share-price">It rose to 5.</p></article>', "It rose to 5."),
+    ('<article><p>Body text, all of it.</p><table class="widget-sales"><tr><td>Sold 7</td></tr></table></article>', "Sold 7"),
+    ('<article><p>Body text, all of it, where <math><mi>x</mi></math> holds.</p></article>', "where x holds"),
+    ('<div><p>Body text, all of it, for a while.</p><p><a href="/x">The whole report is here</a>.</p></div>', "The whole report is here."),
+])
+def test_names_and_links_alone_dont_drop_text(page, text):
+    assert text in main_text(f"<html><body>{page}</body></html>")
+
+
+@pytest.mark.parametrize("name", ["sidebar", "site-header", "ad", "share-buttons", "cookie-notice", "post related-posts", "nav2"])
+def test_named_boilerplate_is_left_out(name):
+    page = f'<body><div class="{name}"><p>Nothing of the article, at all.</p></div><article><p>Body text, all of it.</p></article></body>'
+    assert main_text(page) == "Body text, all of it."
