@@ -32,7 +32,6 @@ STEMS = (4, 5)
 NEAR_WORDS = 5
 MIN_DOCUMENTS = 4
 MIN_LOG_ODDS = 2.0
-LEXICON_TERMS = 2000
 CACHED_WORDS = 500_000
 DISGUISED = 1000.0
 
@@ -106,8 +105,9 @@ def text_features(text: str | None, weights: WordWeights) -> list[float]:
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Terms over-represented in toxic documents, with their log odds.
 
-    ``labelled`` has ``text`` and ``toxic``. Tasks count terms first; only those kept
-    reach the driver, ``LEXICON_TERMS`` at most.
+    ``labelled`` has ``text`` and ``toxic``. Tasks count terms first. Those that enough toxic
+    documents have, and clean ones hardly ever, reach the driver; the number of labelled
+    documents bounds them.
     """
     def count(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         found: tuple[Counter, Counter] = Counter(), Counter()
@@ -123,8 +123,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
             - F.log((F.col("clean") + 0.5) / (totals.n - totals.toxic + 1)))
     terms = (stream_batches(labelled.select("text", "toxic"), count, "term string, clean long, toxic long")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS)
-             .orderBy(F.desc("odds"), "term").limit(LEXICON_TERMS))
+             .where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS))
     return {r.term: r.odds for r in terms.collect()}
 
 
