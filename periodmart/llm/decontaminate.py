@@ -18,7 +18,6 @@ from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from periodmart.llm.batches import map_batches
 
