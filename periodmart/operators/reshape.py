@@ -24,15 +24,3 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], labels: Sequence[str], mea
         fields += [F.col(src).alias(m) for m, src in zip(measures, sources)]
         structs.append(F.struct(*fields))
     return df.select(*ids, F.inline(F.array(*structs)))
-
-
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name_col: str = "column_name",
-                    value_col: str = "value", value_type: str | None = None) -> DataFrame:
-    """One row per (input row, column): the column's name and value."""
-    structs = []
-    for c in columns:
-        v = F.col(f"`{c}`")
-        if value_type:
-            v = v.cast(value_type)
-        structs.append(F.struct(F.lit(c).alias(name_col), v.alias(value_col)))
-    return df.select(*ids, F.inline(F.array(*structs)))

@@ -12,7 +12,6 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from periodmart.session import join_path, new_run_id

@@ -1,6 +1,5 @@
 """A refreshed warehouse equals one built from scratch, whatever the order in which files land."""
 
-import datetime as dt
 import os
 from collections import defaultdict
 
