@@ -185,10 +185,50 @@ def test_widely_copied_parts_still_lead_to_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {*((i, 1) for i in range(30)), (90, 2)}
 
 
-def test_no_benchmark_no_leaks(spark, odd_docs):
-    assert find_leaks(odd_docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+def edited_copy(rng: random.Random, words: list[str], share: float, vocabulary: list[str]) -> list[str]:
+    """Words replaced, removed or put in between at random, as made-up paraphrases."""
+    out = []
+    for word in words:
+        edit = rng.choice(["replace", "replace", "remove", "insert"]) if rng.random() < share else "keep"
+        out += {"keep": [word], "replace": [rng.choice(vocabulary)], "remove": [],
+                "insert": [word, rng.choice(vocabulary)]}[edit]
+    return out
+
+
+def test_edited_copies_are_found_as_by_aligning_every_pair(spark):
+    rng = random.Random(13)
+    vocabulary = [f"w{i}" for i in range(60)]  # few words, so that seeds are shared by chance as well
+    items = [rng.choices(vocabulary, k=rng.randrange(12, 60)) for _ in range(12)]
+    docs = [rng.choices(vocabulary, k=40) + edited_copy(rng, item, share, vocabulary) + rng.choices(vocabulary, k=40)
+            for share in (0.0, 0.1, 0.2, 0.3) for item in items for _ in range(3)]
+    # Every fourth word changed: no four words in a row are left.
+    docs += [["changed" if i % 4 == 3 else w for i, w in enumerate(item)] for item in items]
+    found = {(r.doc_id, r.item_id): r.score for r in find_leaks(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()}
+    number = {w: i for i, w in enumerate([*vocabulary, "changed"])}
+    coded = [np.array([number[w] for w in words]) for words in docs]
+    expected = {(d, i): score for i, item in enumerate(items) for d, words in enumerate(coded)
+                if (score := decontaminate.align(np.array([number[w] for w in item]), words)[0]) >= 0.5}
+    assert found.keys() <= expected.keys()
+    assert len(found) >= 0.97 * len(expected) and all(found[k] <= expected[k] for k in found)
+    changed = {(len(docs) - len(items) + i, i) for i in range(len(items))}
+    assert changed & expected.keys() == changed & found.keys() != set()
+
+
+def test_rarest_seeds_suffice_for_replaced_words():
+    rng = random.Random(14)
+    item = [f"w{i}" for i in range(40)]
+    for _ in range(200):
+        block = decontaminate.BenchmarkBlock([(1, " ".join(item))])
+        block.keep_rarest(np.array([rng.randrange(100) for _ in block.keys]), 0.5)
+        changed = set(rng.sample(range(40), 10))  # the most that the threshold allows
+        assert len(block.keys) == 31
+        assert len(block.scan(" ".join("x" if i in changed else w for i, w in enumerate(item)))[2])
 
 
+def test_no_benchmark_no_leaks(spark, odd_docs):
+    assert find_leaks(odd_docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
 def test_limits_learned_from_labels_reject_other_junk(spark):
