@@ -11,7 +11,7 @@ import pytest
 
 from periodmart.llm import decontaminate, queries
 from periodmart.llm.decontaminate import find_leaks
-from periodmart.llm.licenses import PHRASES, scan_licenses, words_of
+from periodmart.llm.licenses import NOTICES, PHRASES, Notice, key_start, rarity, read_notices, scan_licenses, words_of
 from periodmart.llm.packing import pack_pieces, tokenize_pieces
 from periodmart.llm.quality import fit_bands, judge_quality, repeated_words
 from periodmart.llm.sharding import ring_segments, shard_rows
@@ -110,6 +110,47 @@ def test_license_phrases_equal_a_plain_search(spark):
     assert re.fullmatch(r"gpl,gpl-3.0|gpl", found[4].labels)
 
 
+def plain_notices(text, notices):
+    """The best score of each label, trying every notice at every place."""
+    words, idf, best = words_of(text or ""), rarity([*PHRASES, *notices]), {}
+    for notice in notices:
+        expected, key, at = words_of(notice.text), words_of(notice.key or notice.text), key_start(notice)
+        for start in range(-len(expected), len(words)):
+            if start + at >= 0 and words[start + at:start + at + len(key)] == key:
+                same = sum(idf[w] for i, w in enumerate(expected) if 0 <= start + i < len(words) and words[start + i] == w)
+                best[notice.label] = max(best.get(notice.label, 0), same / sum(idf[w] for w in expected))
+    return best
+
+
+def test_notices_equal_a_plain_search(spark):
+    # Notices and texts made up of few words, so that rare words often meet without a whole key phrase.
+    rng = random.Random(15)
+    vocabulary = [f"v{i}" for i in range(12)]
+    made = []
+    for i in range(40):
+        words = rng.choices(vocabulary, k=rng.randrange(3, 9))
+        at = rng.randrange(len(words) - 2)
+        made.append((f"made-{i % 30}", " ".join(words), rng.choice([None, " ".join(words[at:at + rng.randrange(1, 4)])])))
+    notices = (*NOTICES, *read_notices(spark.createDataFrame(
+        [*made, (None, "no label", None), ("no text", None, None), ("no words", "--", None)], "label string, text string, key string")))
+    assert len(notices) == len(NOTICES) + len(made) and isinstance(notices[-1], Notice)
+    texts = [None, "", "v1", *(" ".join(rng.choices(vocabulary, k=rng.randrange(1, 40))) for _ in range(120))]
+    texts += [" ".join(n.text.split()[k:]) for n in NOTICES for k in (0, 1, 3)] + ["x " * 50_000 + NOTICES[0].text]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_words int, text string")
+    found = {r["_words"]: r for r in scan_licenses(docs, notices=notices).collect()}
+    for i, text in enumerate(texts):
+        best, base = plain_notices(text, notices), plain_licenses(text)
+        labels = {label for label, score in best.items() if score >= 0.6} | set(filter(None, base[-1].split(",")))
+        assert found[i].labels == ",".join(sorted(labels)), text
+        assert found[i].score == pytest.approx(1.0 if base[1] else max(best.values(), default=0.0))
+
+
+def test_license_scan_of_no_rows_or_without_notices(spark):
+    docs = spark.createDataFrame([(1, "The MIT License")], "id int, text string")
+    assert scan_licenses(docs.limit(0)).count() == 0
+    assert scan_licenses(docs, notices=()).first().labels == "mit"
+
+
 def plain_repeats(words):
     runs = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
     return len({i + k for i in range(len(words) - 2) if runs[tuple(words[i:i + 3])] > 1 for k in range(3)})
