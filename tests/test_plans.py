@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
-from periodmart.plans import staging
+from periodmart.plans import audits, staging
 from periodmart.plans.model import AeModels
 from tests.conftest import tables
 
@@ -50,3 +50,8 @@ def test_hot_code_rows_are_not_shuffled_by_code(spark):
     assert "BroadcastHashJoin" in text
     row_side = text.split("BroadcastExchange")[0]
     assert "hashpartitioning(org_code" not in row_side.replace(" ", "")
+
+
+def test_header_fields_of_all_files_are_not_broadcast(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    assert "SortMergeJoin [domain" in plan_text(audits.unparsable_measure_values(m.files, m.loaded))
