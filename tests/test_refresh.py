@@ -89,3 +89,10 @@ def test_compared_builds_equal_two_builds_from_their_files(spark, scratch_dir, s
     found = jobs.compare_builds(spark, tables(scale), str(cut))
     assert expected and bag(found.collect()) == bag(expected)
     assert jobs.compare_builds(spark, tables(scale), "2999-01-01").count() == 0
+
+
+def test_fingerprints_of_many_rows(spark):
+    # Made-up rows: the hashes of so many add up to more than a long holds.
+    many = spark.range(5000).select(F.lit("R1").alias("org_code"))
+    assert refresh.fingerprint(many) == refresh.fingerprint(many.repartition(3))
+    assert refresh.fingerprint(many) != refresh.fingerprint(many.limit(4998))
