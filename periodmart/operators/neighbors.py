@@ -1,6 +1,6 @@
 """Exact nearest neighbours of points with a few coordinates.
 
-Space is cut into cells at medians of a bounded sample. Each point first looks in its own cell,
+Space is cut into cells of about as many points each, judged by a bounded sample. Each point first looks in its own cell,
 which bounds how far its neighbours can be; then it is sent to every other cell whose points
 may lie within that distance. The sample only shapes the cells: results don't depend on it.
 """
@@ -14,19 +14,34 @@ from pyspark.sql import functions as F
 
 SAMPLE_POINTS = 20_000
 CELL_POINTS = 2_000
-CHUNK = 256
+# Distances held at once.
+BLOCK_PAIRS = 1 << 20
+
+
+def even_cut(points: np.ndarray) -> tuple[int, float]:
+    """The coordinate and value to cut at: the widest coordinate that leaves a third on each side.
+
+    Many points can share a coordinate's median, which then has none below it; so the next
+    greater value is tried as well. Where no cut leaves a third, the most even one is taken.
+    """
+    cuts = []
+    for axis, x in enumerate(np.sort(points, axis=0).T):
+        middle = x[len(x) // 2]
+        for value in {middle, x[min(np.searchsorted(x, middle, "right"), len(x) - 1)]}:
+            below = int(np.searchsorted(x, value))
+            cuts.append((min(below, len(x) - below, len(x) // 3), float(np.ptp(x)), axis, float(value)))
+    return max(cuts)[2:]
 
 
 def cut_space(sample: np.ndarray, cells: int) -> list[tuple[int, float]]:
-    """A binary tree of cuts (coordinate, median) in heap order, for ``cells`` leaves, a power of two."""
+    """A binary tree of cuts (coordinate, value) in heap order, for ``cells`` leaves, a power of two."""
     parts, cuts = [sample], []
     while len(parts) < cells:
         halves = []
         for part in parts:
-            widest = int(np.ptp(part, axis=0).argmax()) if len(part) else 0
-            middle = float(np.median(part[:, widest])) if len(part) else 0.0
-            cuts.append((widest, middle))
-            below = part[:, widest] < middle if len(part) else np.zeros(0, bool)
+            axis, value = even_cut(part) if len(part) else (0, 0.0)
+            cuts.append((axis, value))
+            below = part[:, axis] < value if len(part) else np.zeros(0, bool)
             halves += [part[below], part[~below]]
         parts = halves
     return cuts
@@ -35,8 +50,13 @@ def cut_space(sample: np.ndarray, cells: int) -> list[tuple[int, float]]:
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the order of its ``k`` nearest points, and their distances; ties by position."""
     order, far = [], []
-    for at in range(0, len(queries), CHUNK):
-        distance = np.sqrt(((queries[at:at + CHUNK, None] - points[None]) ** 2).sum(axis=2))
+    block = max(1, BLOCK_PAIRS // len(points))
+    for at in range(0, len(queries), block):
+        part = queries[at:at + block]
+        distance = np.zeros((len(part), len(points)))
+        for axis in range(points.shape[1]):
+            distance += (part[:, axis, None] - points[:, axis]) ** 2
+        np.sqrt(distance, out=distance)
         best = np.argsort(distance, axis=1, kind="stable")[:, :k]
         order.append(best)
         far.append(np.take_along_axis(distance, best, axis=1))
