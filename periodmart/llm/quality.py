@@ -69,23 +69,22 @@ def limits_at(size: int) -> tuple[float, float]:
     return next((low, high) for start, low, high in reversed(RATIO_BANDS) if size >= start)
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, share: float = 0.99, slack: float = 1.02,
-              least_texts: int = 25) -> Bands:
+def fit_bands(docs: DataFrame, labels: DataFrame, share: float = 0.99, slack: float = 1.02, least_texts: int = 25) -> Bands:
     """Bands of lengths with the ratio that hardly any document labelled good exceeds.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good; at most ``max_labels`` good ones are used, chosen
-    by a hash. Two bands cover each doubling of length. A band's limit is the ratio that ``share`` of its
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good; all of them count. Two bands cover each doubling of length. A band's limit is the ratio that ``share`` of its
     texts keep within, times ``slack``; one with fewer than ``least_texts`` keeps the general limit.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    good = labels.where("quality = 1").select("doc_id").distinct()
 
     def measure(batch: dict[str, list]) -> dict[str, list]:
         packer, raw = zstandard.ZstdCompressor(level=3), [text.encode() for text in batch["text"]]
-        return {"band": [int(2 * np.log2(len(r))) for r in raw], "ratio": [len(r) / len(packer.compress(r)) for r in raw]}
+        return {"doc_id": batch["doc_id"], "band": [int(2 * np.log2(len(r))) for r in raw], "ratio": [len(r) / len(packer.compress(r)) for r in raw]}
 
-    # The bound on labels makes them small enough to broadcast.
-    texts = docs.join(F.broadcast(good), "doc_id", "left_semi").where("text != ''").select("text")
-    found = map_batches(texts, measure, "band int, ratio double").groupBy("band").agg(
+    # Texts are measured where they lie; only the figures meet the labels.
+    texts = docs.where("text != ''").select("doc_id", "text")
+    measured = map_batches(texts, measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, band int, ratio double")
+    found = measured.join(good, "doc_id", "left_semi").groupBy("band").agg(
         F.count("*").alias("n"), F.percentile_approx("ratio", share).alias("most")).collect()
     limits = {r.band: r.most * slack for r in found if r.n >= least_texts}
     starts = sorted({start for start, _, _ in RATIO_BANDS} | {s for b in limits for s in (band_start(b), band_start(b + 1))})
