@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from periodmart.llm import decontaminate, queries
 from periodmart.llm.decontaminate import find_leaks
@@ -288,6 +289,13 @@ def test_without_labels_the_general_limits_hold(spark):
     assert fit_bands(spark.createDataFrame([(1, "a")], "doc_id long, text string"), labels) == RATIO_BANDS
 
 
+def test_limits_count_all_labels(spark):
+    """Made-up texts: of 40,000 good documents only 25 are long, just enough for a limit of their own."""
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.expr("repeat('ab', if(id % 1600 = 0, 5000, 10))").alias("text"))
+    limits = {start: most for start, _, most in fit_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")))}
+    assert limits[8192] > 100
+
+
 def test_packing_ignores_the_order_of_rows(spark):
     rng = random.Random(8)
     rows = [(i, rng.randrange(1, 90)) for i in range(400)]
