@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
-from periodmart.plans import audits, staging
+from periodmart.plans import audits, revisions, staging
 from periodmart.plans.model import AeModels
 from tests.conftest import tables
 
@@ -55,3 +55,19 @@ def test_hot_code_rows_are_not_shuffled_by_code(spark):
 def test_header_fields_of_all_files_are_not_broadcast(spark):
     m = AeModels(spark, tables("sf0.001"))
     assert "SortMergeJoin [domain" in plan_text(audits.unparsable_measure_values(m.files, m.loaded))
+
+
+def test_newest_rows_are_shuffled_once(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    assert plan_text(revisions.newest_rows(staging.staged_rows(m.conformed_and_dated))).count("Exchange hashpartitioning") == 1
+
+
+def test_few_columns_are_shuffled_where_the_activity_flag_is_joined(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(m.stg.where("has_ae_attendance_data").groupBy("period_date").count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in text and "org_name" not in text and "ae_attendances_type_1" not in text
