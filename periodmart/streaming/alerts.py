@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from periodmart.operators import discovery as ops
 from periodmart.plans import staging
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
-from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
+from periodmart.streaming.arrivals import joinable, lines_of, read_batches, run_batches, write_batch_partition
 
 DUPLICATES = ("period string, org_code string, row_count long, first_fetched_at timestamp, last_fetched_at timestamp, "
               "batch_id long")
@@ -43,7 +43,7 @@ def start_duplicate_alerts(arrivals: DataFrame, lines: Callable[[], DataFrame],
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                write_batch_partition(duplicate_key_partials(batch, lines()), table, batch_id)
+                write_batch_partition(duplicate_key_partials(joinable(batch), lines()), table, batch_id)
         finally:
             batch.unpersist()
 

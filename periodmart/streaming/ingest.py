@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from periodmart.plans import staging
 from periodmart.sources.align import discover_columns
-from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
+from periodmart.streaming.arrivals import joinable, lines_of, read_batches, run_batches, write_batch_partition
 
 
 def load_batch(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def start_raw_ingest(arrivals: DataFrame, lines: Callable[[], DataFrame], table:
         try:
             if batch.isEmpty():
                 return
-            write_batch_partition(load_batch(batch, lines()), table, batch_id, ("domain",))
+            write_batch_partition(load_batch(joinable(batch), lines()), table, batch_id, ("domain",))
         finally:
             batch.unpersist()
 

@@ -1,9 +1,11 @@
 """Files that land during a session, and arrivals without readable lines. All rows are made up."""
 
+import glob
 import os
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from periodmart.operators.discovery import extract_links
 from periodmart.plans import dashboard, discovery, warehouse
@@ -13,7 +15,7 @@ from periodmart.sources.sinks import read_table
 from periodmart.sources.snapshots import written_once
 from periodmart.sources.tables import file_lines, held_files
 from periodmart.streaming import alerts, ingest
-from periodmart.streaming.arrivals import FILES_SCHEMA, file_arrivals
+from periodmart.streaming.arrivals import FILES_SCHEMA, file_arrivals, write_batch_partition
 
 HEADER = ["Period", "Org Code", "Parent Org", "Org name", "Number of A&E attendances Type 1"]
 LINES_SCHEMA = "file_id long, row_no int, period string, org_code string, parent_org string, org_name string, fields array<string>"
@@ -147,3 +149,9 @@ def test_sankey_filters_apply_to_the_latest_month(spark):
     assert total() == total(start="2026-05-01") == total(selected=month) == [7]
     assert total(start="2026-01-01", end="2026-05-01") == total(selected=month.limit(0)) == []
     assert total(members={"Org": ["A"]}, end="2026-05-02") == [3]
+
+
+def test_a_batch_writes_one_file_for_each_small_collection(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 8).select(F.concat(F.lit("d"), F.col("id") % 5).alias("domain"), "id")
+    write_batch_partition(rows, os.path.join(scratch_dir, "table"), 0, ("domain",))
+    assert len(glob.glob(os.path.join(scratch_dir, "table", "*", "*", "*.parquet"))) == 5
