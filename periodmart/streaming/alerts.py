@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from periodmart.operators import discovery as ops
 from periodmart.plans import staging
 from periodmart.plans.discovery import CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
-from periodmart.streaming.arrivals import joinable, lines_of, read_batches, run_batches, write_batch_partition
+from periodmart.sources.align import joinable
+from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
 
 DUPLICATES = ("period string, org_code string, row_count long, first_fetched_at timestamp, last_fetched_at timestamp, "
               "batch_id long")

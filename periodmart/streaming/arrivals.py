@@ -23,9 +23,6 @@ from periodmart.sources.tables import is_directory
 FILES_SCHEMA = ("file_id bigint, domain string, file_name string, source_url string, fetched_at timestamp, "
                 "size_bytes bigint, header array<string>")
 
-# Some 50 MB of file names and layouts.
-BROADCAST_FILES = 200_000
-
 
 def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                   pattern: str | None = None) -> DataFrame:
@@ -38,14 +35,6 @@ def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.load(landing)
 
 
-def joinable(batch_files: DataFrame) -> DataFrame:
-    """The files of a persisted micro-batch, marked as small where they are.
-
-    Spark can't tell how small a micro-batch is, and would shuffle all lines to join it.
-    """
-    return F.broadcast(batch_files) if batch_files.count() <= BROADCAST_FILES else batch_files
-
-
 def lines_of(batch_files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the files in one micro-batch."""
     return lines.join(batch_files.select("file_id"), "file_id", "left_semi")

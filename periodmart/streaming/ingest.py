@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from periodmart.plans import staging
-from periodmart.sources.align import discover_columns
-from periodmart.streaming.arrivals import joinable, lines_of, read_batches, run_batches, write_batch_partition
+from periodmart.sources.align import discover_columns, joinable
+from periodmart.streaming.arrivals import lines_of, read_batches, run_batches, write_batch_partition
 
 
 def load_batch(batch_files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from periodmart.plans.analysis import flow_balance_check
 from periodmart.plans import audits, revisions, staging
 from periodmart.plans.model import AeModels
+from periodmart.sources import align
 from tests.conftest import tables
 
 
@@ -71,3 +72,20 @@ def test_few_columns_are_shuffled_where_the_activity_flag_is_joined(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in text and "org_name" not in text and "ae_attendances_type_1" not in text
+
+
+def test_lines_stay_where_they_are_while_files_are_few(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(m.loaded)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_lines_of_very_many_files_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(align, "BROADCAST_FILES", 0)
+    text = plan_text(AeModels(spark, tables("sf0.001")).loaded)
+    assert "ShuffledHashJoin" in text and "Sort " not in text
