@@ -1,5 +1,7 @@
 """Invariants and plan shape on the shipped tables."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
@@ -89,3 +91,9 @@ def test_lines_of_very_many_files_are_not_sorted(spark, monkeypatch):
     monkeypatch.setattr(align, "BROADCAST_FILES", 0)
     text = plan_text(AeModels(spark, tables("sf0.001")).loaded)
     assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
+def test_two_builds_are_compared_in_one_aggregate_by_month(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    text = plan_text(revisions.compare_builds(m.stg_fetched_before("2026-12-01"), m.stg))
+    assert len(re.findall(r"Exchange hashpartitioning\(org_code#\d+, period_date#\d+", text)) == 1
