@@ -98,3 +98,9 @@ def test_column_and_file_order_do_not_change_rows(spark, scratch_dir):
     read_b = read_csv_by_name(spark, b, columns=cols).select(*cols).collect()
     assert sorted(map(tuple, read_a)) == sorted(map(tuple, read_b))
     assert sorted(r["org_code"] for r in read_a) == sorted(r[1] for r in rows)
+
+
+def test_lines_are_aligned_without_a_shuffle(spark, scratch_dir):
+    df = read_csv_by_name(spark, os.path.join(make_files(scratch_dir), "coll"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert text.count("mapInPandas") + text.count("MapInPandas") == 1 and "Exchange hashpartitioning" not in text
