@@ -2,12 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
 from periodmart.plans import audits, revisions, staging
 from periodmart.plans.model import AeModels
 from periodmart.sources import align
+from tests.compare import bag
 from tests.conftest import tables
 
 
@@ -87,6 +89,21 @@ def test_lines_stay_where_they_are_while_files_are_few(spark):
     assert "Exchange hashpartitioning" not in text
 
 
+def test_lines_stay_where_they_are_with_a_million_files(spark):
+    header = F.array(*[F.lit(c) for c in ("Period", "Org Code", "Parent Org", "Org name")])
+    files = spark.range(1_000_000).select(F.col("id").alias("file_id"), F.lit("a").alias("domain"),
+                                          F.lit("f.csv").alias("file_name"), header.alias("header"))
+    text = plan_text(staging.loaded_rows(files, AeModels(spark, tables("sf0.001")).lines))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+@pytest.mark.parametrize("shared", [0, 1, 3])
+def test_files_with_rare_headers_are_aligned_alike(spark, monkeypatch, shared):
+    expected = bag(AeModels(spark, tables("odd")).loaded.collect())
+    monkeypatch.setattr(align, "SHARED_LAYOUTS", shared)
+    assert bag(AeModels(spark, tables("odd")).loaded.collect()) == expected
+
+
 def test_lines_of_very_many_files_are_not_sorted(spark, monkeypatch):
     monkeypatch.setattr(align, "BROADCAST_FILES", 0)
     text = plan_text(AeModels(spark, tables("sf0.001")).loaded)
