@@ -68,8 +68,10 @@ def fiscal_year_report(resolved: DataFrame, active: DataFrame, dim: DataFrame) -
     """
     sums = {"attendances": ACTIVITY_MEASURES, "over_4hrs": OVER_4HRS, "emergency_admissions": ADMISSION_MEASURES,
             "waited_over_12hrs": LONG_WAITS[1:]}
-    regional = (resolved.join(active, "org_code", "left_semi").join(dim.select("org_code", "current_parent_org"), "org_code")
-                .groupBy("current_parent_org", "period_date").agg(*[F.sum(filled_sum(c)).alias(n) for n, c in sums.items()]))
+    # Summed first, so that a shuffle moves four figures of each row and not every measure.
+    summed = resolved.select("org_code", "period_date", *[filled_sum(c).alias(n) for n, c in sums.items()])
+    regional = (summed.join(active, "org_code", "left_semi").join(dim.select("org_code", "current_parent_org"), "org_code")
+                .groupBy("current_parent_org", "period_date").agg(*[F.sum(n).alias(n) for n in sums]))
     total = regional.groupBy(F.lit(None).cast("string").alias("current_parent_org"), "period_date").agg(
         *[F.sum(n).alias(n) for n in sums])
     monthly = regional.unionByName(total)

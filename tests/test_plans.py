@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from periodmart.plans.analysis import flow_balance_check
-from periodmart.plans import audits, revisions, staging
+from periodmart.plans import audits, reports, revisions, staging
 from periodmart.plans.model import AeModels
 from periodmart.sources import align
 from tests.compare import bag
@@ -110,6 +110,17 @@ def test_lines_of_very_many_files_are_not_sorted(spark, monkeypatch):
     assert "ShuffledHashJoin" in text and "Sort " not in text
 
 
+def test_annual_statistics_shuffle_sums_and_not_measures(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(reports.fiscal_year_report(m.resolved, m.activity.select("org_code"), m.dim))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"Exchange hashpartitioning\(org_code.*\n.*Project \[org_code#\d+, period_date#\d+, .* AS attendances#", text)
+
+
 def test_two_builds_are_compared_in_one_aggregate_by_month(spark):
     m = AeModels(spark, tables("sf0.001"))
     text = plan_text(revisions.compare_builds(m.stg_fetched_before("2026-12-01"), m.stg))
