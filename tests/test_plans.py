@@ -67,6 +67,12 @@ def test_newest_rows_are_shuffled_once(spark):
     assert plan_text(revisions.newest_rows(staging.staged_rows(m.conformed_and_dated))).count("Exchange hashpartitioning") == 1
 
 
+def test_newest_rows_are_sorted_once_and_never_hashed(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    text = plan_text(revisions.newest_rows(staging.staged_rows(m.conformed_and_dated)))
+    assert text.count("Sort [") == 1 and "Aggregate" not in text
+
+
 def test_few_columns_are_shuffled_where_the_activity_flag_is_joined(spark):
     m = AeModels(spark, tables("sf0.001"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
