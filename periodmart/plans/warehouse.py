@@ -10,13 +10,14 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.plans import checks, marts
 from periodmart.plans.model import AeModels
+from periodmart.plans.staging import loaded_rows
 from periodmart.sources.sinks import publish_view, read_table, replace_table, table_path
-from periodmart.sources.versions import current_tables, read_parts, switch_tables, write_parts
+from periodmart.sources.versions import PART, current_tables, read_parts, switch_tables, write_parts
 
 LOG = logging.getLogger("periodmart.load")
 
@@ -35,20 +36,26 @@ def load_raw_domain(spark: SparkSession, data_dir: str, target: str = "dev", roo
     models = AeModels(spark, data_dir)
     columns = models.columns
     domains = [r.domain for r in models.files.select("domain").distinct().collect()]
-    table = replace_domains(models.loaded, domains, table_path(spark, target, RAW_TABLE, root))
+    loaded = loaded_rows(models.files, models.lines, columns, group=(PART, domain_part()))
+    table = replace_domains(loaded, domains, table_path(spark, target, RAW_TABLE, root))
     counts = table_path(spark, target, ROW_COUNTS, root)
     replace_table(loaded_rows_per_domain(table, spark.createDataFrame([(d,) for d in domains], "domain string")), counts)
     LOG.warning("loaded rows per domain are in %s", counts)
     return table.select("domain", "file_name", "row_no", *columns)
 
 
+def domain_part() -> Column:
+    """The part of the raw tables that holds a row's collection; never NULL, so that sorted rows aren't sorted again."""
+    return F.coalesce(F.sha1(F.col("domain")), F.lit(""))
+
+
 def replace_domains(loaded: DataFrame, domains: list[str], path: str) -> DataFrame:
     """Replace the raw tables of ``domains`` with ``loaded`` in one step; return them as read back.
 
     Each collection's table lies in folders of its own and keeps the columns of its last load.
     """
     spark = loaded.sparkSession
-    written = write_parts(loaded, path, "raw", F.sha1(F.col("domain")))
+    written = write_parts(loaded, path, "raw", domain_part())
     tables = current_tables(spark, path)
     for domain in domains:
         name = hashlib.sha1(domain.encode("utf-8")).hexdigest()

@@ -116,6 +116,21 @@ def test_lines_of_very_many_files_are_not_sorted(spark, monkeypatch):
     assert "ShuffledHashJoin" in text and "Sort " not in text
 
 
+def test_lines_are_gathered_as_text(spark):
+    m = AeModels(spark, tables("sf0.001"))
+    text = plan_text(staging.loaded_rows(m.files, m.lines, m.columns, group=("g", F.coalesce("domain", F.lit("")))))
+    below = text[text.index("Exchange hashpartitioning(g"):]
+    assert "_text" in below and "AS period" not in below and text.count("Sort [") == 1
+
+
+def test_gathered_lines_keep_separators_inside_fields(spark):
+    # Fields made up for the test.
+    rows = [("a", ["x", "", None, "z"]), ("a", ["x\x1fy", "", "1"]), ("b", None), ("b", ["", ""])]
+    lines = spark.createDataFrame(rows, "g string, _values array<string>")
+    found = [(r.g, r._values) for r in align.gathered(lines, "g").collect()]
+    assert bag(found) == bag([("a", ["x", "", "", "z"]), ("a", ["x\x1fy", "", "1"]), ("b", None), ("b", ["", ""])])
+
+
 def test_annual_statistics_shuffle_sums_and_not_measures(spark):
     m = AeModels(spark, tables("sf0.001"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
